@@ -17,3 +17,16 @@ def read_table(
     schema instead of the one stored in them."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(table_path(data_dir, name))
+
+
+def stream_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    schema: StructType,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read one table of a data folder as a file stream: the folder is the
+    stream source and a glob filter selects the table's file(s)."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    return reader.options(**(options or {})).parquet(data_dir)
