@@ -113,7 +113,11 @@ def tail_scenarios(
 def expected_shortfall_from(results: DataFrame, var: DataFrame) -> DataFrame:
     """Per alpha of ``var``: the plain mean of the cumulative returns at or
     below its VaR (null when there are none), next to the VaR itself."""
-    tail = tail_scenarios(results, var)
+    r = results.select("cumulative_return").where(F.col("cumulative_return").isNotNull())
+    tail = r.join(
+        F.broadcast(var.select("alpha", "value_at_risk")),
+        F.col("cumulative_return") <= F.col("value_at_risk"),
+    )
     es = tail.groupBy("alpha").agg(F.avg("cumulative_return").alias("expected_shortfall"))
     return var.join(es, "alpha", "left").select("alpha", "value_at_risk", "expected_shortfall")
 

@@ -43,9 +43,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    The frame is persisted while it is checkpointed: an eager checkpoint runs
+    one job to compute the rows and another to write them, and the second
+    then reads the persisted rows instead of computing them again."""
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
