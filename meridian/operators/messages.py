@@ -38,10 +38,10 @@ _NUMBER_SCHEMA = "`weight_kg` DOUBLE, `_corrupt` STRING"
 NOT_UTF8 = "not_utf8"
 NOT_JSON_OBJECT = "not_json_object"
 
-# ISO-8601 timestamp: DOY is checked separately for a real date.
+# ISO-8601 timestamp text; the calendar date is checked separately.
 _ISO_TS = (
     r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"
-    r"(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?$"
+    r"(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 )
 
 ENCODE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
@@ -67,7 +67,13 @@ def decode(envelope: DataFrame) -> DataFrame:
             F.when(readable, F.from_json(text, _NUMBER_SCHEMA, _JSON_OPTIONS)).alias("_n"),
         ))),
     )
-    is_object = F.col("_p").isNotNull() & F.col("_p._corrupt").isNull()
+    # Spark's parser stops after the first complete value; text after the
+    # closing brace makes the payload invalid JSON.
+    is_object = (
+        F.col("_p").isNotNull()
+        & F.col("_p._corrupt").isNull()
+        & F.rtrim(F.col("value").cast("string")).endswith("}")
+    )
     error = (
         F.when(~F.col("_utf8"), F.lit(NOT_UTF8))
         .when(~is_object, F.lit(NOT_JSON_OBJECT))

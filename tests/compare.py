@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from pathlib import Path
 
@@ -48,11 +49,31 @@ def _close(a, b, rel: float) -> bool:
     return a == b
 
 
+def _plain(v):
+    """Nulls as None, bytes as bytes, timestamps as naive UTC."""
+    if v is None:
+        return None
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    if isinstance(v, str):
+        return v
+    if isinstance(v, (list, tuple, dict)):
+        return v
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    if isinstance(v, pd.Timestamp):
+        v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
+        return v.to_pydatetime()
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def _rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[cols].itertuples(index=False, name=None):
-        out.append(tuple(None if (v is None or (not isinstance(v, (bytes, str, bytearray)) and pd.isna(v))) else v for v in rec))
-    return out
+    return [tuple(_plain(v) for v in rec) for rec in df[cols].itertuples(index=False, name=None)]
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-9) -> None:

@@ -10,7 +10,7 @@ from meridian.plans.sql import oracle_queries
 from tests.compare import assert_same_rows, duckdb_result
 
 JOBS = {}
-for module in (risk, shipments):
+for module in (shipments, risk):
     for name in oracle_queries():
         if hasattr(module, name) and name not in JOBS:
             JOBS[name] = getattr(module, name)
