@@ -1,4 +1,4 @@
--- annualize: reference statement for the job of the same name.
+-- DuckDB statement of what the job of the same name returns.
 WITH inst AS (
     SELECT i.*, i.weight / t.total AS w
     FROM instruments i, (SELECT sum(weight) AS total FROM instruments) t

@@ -6,12 +6,12 @@ from __future__ import annotations
 import pytest
 
 from meridian.plans import risk, shipments
-from meridian.plans.sql import oracle_queries
+from meridian.plans.sql import expected_sql
 from tests.compare import assert_same_rows, duckdb_result
 
 JOBS = {}
 for module in (shipments, risk):
-    for name in oracle_queries():
+    for name in expected_sql():
         if hasattr(module, name) and name not in JOBS:
             JOBS[name] = getattr(module, name)
 
@@ -21,9 +21,9 @@ CUBE = {"expose_instruments", "factor_components", "instrument_returns"}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, data_root, name):
+def test_job_matches_expected_sql(spark, data_root, name):
     # The odd tables carry nulls, repeated rows and repeated keys; cube-sized
     # outputs are compared on the smallest regular tables.
     data_dir = data_root / ("sf0.001" if name in CUBE else "odd")
-    expected = duckdb_result(oracle_queries()[name], data_dir)
+    expected = duckdb_result(expected_sql()[name], data_dir)
     assert_same_rows(JOBS[name](spark, str(data_dir)), expected)

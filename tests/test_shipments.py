@@ -35,6 +35,8 @@ def envelope(spark, values, start=1, partition=0, ts=T0):
     return spark.createDataFrame(rows, schemas.ENVELOPE)
 
 
+# Made-up broken payloads for the tests: unparsable, not an object, single
+# quotes, invalid UTF-8, truncated, and a tombstone.
 BROKEN = [
     b"{oops",
     b"[1]",
