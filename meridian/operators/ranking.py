@@ -30,10 +30,22 @@ def _offsets(numbered: DataFrame) -> DataFrame:
     return counts.withColumn("_start", F.sum("_cnt").over(running) - F.col("_cnt"))
 
 
-def dense_index(df: DataFrame, col: str, out: str) -> DataFrame:
+# Distinct sets up to this many rows are numbered by one window task; larger
+# ones by the distributed range sort.
+SMALL_DISTINCT = 100_000
+
+
+def dense_index(df: DataFrame, col: str, out: str, small: int = SMALL_DISTINCT) -> DataFrame:
     """Distinct non-null values of ``col`` with their 0-based position in
-    ascending order (binary, i.e. code-point order for strings)."""
+    ascending order (binary, i.e. code-point order for strings).
+
+    The distinct count is checked first: a set within ``small`` rows is
+    numbered in one window task (its size is bounded by the check), a larger
+    one with the distributed range sort."""
     distinct = df.select(col).where(F.col(col).isNotNull()).distinct()
+    if distinct.limit(small + 1).count() <= small:
+        w = Window.orderBy(col)
+        return distinct.select(col, (F.row_number().over(w) - 1).cast("int").alias(out))
     numbered = _numbered(distinct, col)
     offsets = _offsets(numbered)
     return (
