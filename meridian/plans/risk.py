@@ -152,6 +152,16 @@ def instrument_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ daily ----
 
+def portfolio_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every per-day figure of every scenario in one table: portfolio return,
+    cross-section mean and spread, tail-event P&L and cell count, ready to be
+    stored once and reused by every per-scenario statistic."""
+    return daily(spark, data_dir).select(
+        "scenario_id", "time_step", "portfolio_daily_return", "avg_instrument_return",
+        "cross_section_vol", "tail_event_pnl", "n_instruments",
+    )
+
+
 def portfolio_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return revalue.portfolio_daily_returns(daily(spark, data_dir))
 

@@ -74,6 +74,15 @@ def latest_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _latest(spark, data_dir)
 
 
+def carrier_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current shipments per carrier name (as sent) and normalized status,
+    from the latest accepted message of each document: the tracking board's
+    summary."""
+    return _latest(spark, data_dir).groupBy("carrier", "status").agg(
+        F.count(F.lit(1)).alias("n_shipments")
+    )
+
+
 def rdf_literals(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = validation.accepted(_checked(spark, data_dir))
     return acc.select(
