@@ -57,6 +57,7 @@ def draw_shocks(
     n_sectors: DataFrame | int = 10,
     scales: dict[str, float] | None = None,
     seed: int = SEED,
+    rng: str = "xxhash",
 ) -> DataFrame:
     """Per grid row: market, rate, vol (absolute) and momentum shocks, each an
     independent scaled standard normal, and ``sector_shock_idx =
@@ -73,11 +74,11 @@ def draw_shocks(
     out = base.select(
         "scenario_id",
         "time_step",
-        (F.lit(sc["market_shock"]) * draws.normal(seed, "market", *keys)).alias("market_shock"),
-        (F.lit(sc["rate_shock"]) * draws.normal(seed, "rate", *keys)).alias("rate_shock"),
-        (F.lit(sc["vol_shock"]) * F.abs(draws.normal(seed, "vol", *keys))).alias("vol_shock"),
-        F.floor(k.cast("double") * draws.uniform(seed, "sector", *keys)).cast("int").alias("sector_shock_idx"),
-        (F.lit(sc["momentum_factor"]) * draws.normal(seed, "momentum", *keys)).alias("momentum_factor"),
+        (F.lit(sc["market_shock"]) * draws.normal(seed, "market", *keys, rng=rng)).alias("market_shock"),
+        (F.lit(sc["rate_shock"]) * draws.normal(seed, "rate", *keys, rng=rng)).alias("rate_shock"),
+        (F.lit(sc["vol_shock"]) * F.abs(draws.normal(seed, "vol", *keys, rng=rng))).alias("vol_shock"),
+        F.floor(k.cast("double") * draws.uniform(seed, "sector", *keys, rng=rng)).cast("int").alias("sector_shock_idx"),
+        (F.lit(sc["momentum_factor"]) * draws.normal(seed, "momentum", *keys, rng=rng)).alias("momentum_factor"),
     )
     return out
 
@@ -87,13 +88,14 @@ def correlate_shock(
     loading: float = CREDIT_LOADING,
     scale: float = CREDIT_SCALE,
     seed: int = SEED,
+    rng: str = "xxhash",
 ) -> DataFrame:
     """Replace ``credit_spread_shock`` by ``loading * market_shock + scale * Z``
     with a fresh standard normal per row (null when market_shock is null).
 
     The draw is keyed by (scenario_id, time_step), so exact repeated rows get
     the same value."""
-    z = draws.normal(seed, "credit", "scenario_id", "time_step")
+    z = draws.normal(seed, "credit", "scenario_id", "time_step", rng=rng)
     return scenarios.withColumn(
         "credit_spread_shock", F.lit(loading) * F.col("market_shock") + F.lit(scale) * z
     )
@@ -113,9 +115,10 @@ def generate_scenarios(
     instruments: DataFrame,
     n_steps: int = N_STEPS,
     seed: int = SEED,
+    rng: str = "xxhash",
 ) -> DataFrame:
     """A complete scenario table in the nine-column scenario layout."""
     grid = scenario_grid(scenario_ids, n_steps)
-    shocks = draw_shocks(grid, sector_count(instruments), seed=seed)
-    out = flag_tail_events(correlate_shock(shocks, seed=seed))
+    shocks = draw_shocks(grid, sector_count(instruments), seed=seed, rng=rng)
+    out = flag_tail_events(correlate_shock(shocks, seed=seed, rng=rng))
     return out.select(*[f.name for f in schemas.SCENARIOS.fields])

@@ -60,3 +60,22 @@ def test_tail_flag_edges(spark):
     df = spark.createDataFrame([(0.04,), (-0.0401,), (None,), (-0.04,)], "market_shock double")
     flags = [r.tail_event_flag for r in scenarios.flag_tail_events(df).collect()]
     assert flags == [False, True, False, False]
+
+
+def test_md5_uniforms_match_an_independent_computation(spark):
+    import hashlib
+
+    from meridian.functions import draws
+
+    df = spark.createDataFrame([(i, j) for i in range(3) for j in range(4)], "scenario_id bigint, time_step bigint")
+    got = df.select("scenario_id", "time_step", draws.uniform(42, "sector", "scenario_id", "time_step", rng="md5").alias("u")).collect()
+    for r in got:
+        digest = hashlib.md5(f"42|sector|{r.scenario_id}|{r.time_step}".encode()).hexdigest()
+        assert r.u == int(digest[:13], 16) / 2**52
+
+
+def test_md5_shocks_ignore_partitioning(spark):
+    g = scenarios.scenario_grid(ids(spark, 4), n_steps=6)
+    a = scenarios.draw_shocks(g.coalesce(1), 10, rng="md5").collect()
+    b = scenarios.draw_shocks(g.repartition(5), 10, rng="md5").collect()
+    assert sorted(a) == sorted(b)
