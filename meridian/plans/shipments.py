@@ -83,6 +83,13 @@ def carrier_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shipment_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shipment document, the time from its first accepted message to its
+    latest one, with its message count and current status: how long a
+    shipment has been in the tracking system and where it stands now."""
+    return latest_ops.dwell_times(validation.accepted(_checked(spark, data_dir)))
+
+
 def rdf_literals(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = validation.accepted(_checked(spark, data_dir))
     return acc.select(

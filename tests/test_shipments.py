@@ -166,6 +166,27 @@ def test_later_rejected_message_does_not_replace(spark):
     assert docs[0].status == "Delivered"
 
 
+def test_dwell_times_span_first_to_latest_accepted_message(spark):
+    from datetime import timedelta
+
+    later = T0 + timedelta(hours=2)
+    rows = [
+        (None, payload(weight_kg="x"), "shipments", 0, 0, T0 - timedelta(hours=1)),
+        (None, payload(status="label_created"), "shipments", 0, 1, T0),
+        (None, payload(status="picked_up"), "shipments", 0, 5, later),
+        (None, payload(status="delivered"), "shipments", 1, 0, later),
+        (None, payload(shipment_id="s-2"), "shipments", 1, 1, T0),
+    ]
+    env = spark.createDataFrame(rows, schemas.ENVELOPE)
+    got = {r.doc_key: r for r in latest.dwell_times(validation.accepted(validation.checked(env))).collect()}
+    assert set(got) == {"s_1", "s_2"}
+    one = got["s_1"]
+    assert (one.n_messages, one.status, one.dwell_seconds) == (3, "Delivered", 7200.0)
+    assert one.last_seen - one.first_seen == later - T0
+    two = got["s_2"]
+    assert (two.n_messages, two.status, two.dwell_seconds) == (1, "Shipped", 0.0)
+
+
 def _docs(spark, *payloads):
     env = spark.createDataFrame(
         [(None, p, "shipments", 0, i, T0) for i, p in enumerate(payloads)], schemas.ENVELOPE
