@@ -226,3 +226,53 @@ def risk_report(
         *[f"sharpe_p{round(p * 100):02d}" for p in SHARPE_PROBS],
         *[name for name, _, _ in OUTCOMES],
     )
+
+
+def sector_shock_contribution(
+    scenarios: DataFrame, exposures: DataFrame, daily: DataFrame, tail: DataFrame
+) -> DataFrame:
+    """Per sector: how much of the tail scenarios' loss its sector shocks
+    carry.
+
+    A scenario row that shocks sector ``k`` moves the portfolio by
+    ``vol_shock * vol_exposure[k]`` through the sector term, so the sector
+    figures come from the scenario rows and the one-row-per-sector exposure
+    table, without the instrument cube. Over the tail scenarios (``tail``:
+    their ids) the summed sector term and the summed daily portfolio return
+    are averaged per scenario; ``share`` is their ratio, the part of the
+    average tail path explained by that sector's shocks. Every sector in
+    ``exposures`` gets a row, zero when no tail scenario shocked it. Repeated
+    scenario rows count as often as they are stored, as in the daily
+    figures."""
+    ids = tail.select("scenario_id").distinct()
+    hits = (
+        scenarios.select("scenario_id", "sector_shock_idx", "vol_shock")
+        .join(ids, "scenario_id", "left_semi")
+        .groupBy("sector_shock_idx")
+        .agg(F.sum("vol_shock").alias("_shock_sum"), F.count(F.lit(1)).alias("_n_hits"))
+    )
+    path = (
+        daily.select("scenario_id", "portfolio_daily_return")
+        .join(ids, "scenario_id", "left_semi")
+        .agg(F.sum("portfolio_daily_return").alias("_return_sum"))
+    )
+    n_tail = ids.agg(F.count(F.lit(1)).alias("n_tail_scenarios"))
+    per_sector = exposures.select("sector", "sector_idx", "vol_exposure").join(
+        hits, F.col("sector_idx") == F.col("sector_shock_idx"), "left"
+    )
+    mean_pnl = F.coalesce(F.col("_shock_sum") * F.col("vol_exposure"), F.lit(0.0)) / F.col(
+        "n_tail_scenarios"
+    )
+    mean_return = F.col("_return_sum") / F.col("n_tail_scenarios")
+    return (
+        per_sector.crossJoin(F.broadcast(n_tail)).crossJoin(F.broadcast(path))
+        .select(
+            "sector",
+            "sector_idx",
+            "n_tail_scenarios",
+            F.coalesce(F.col("_n_hits"), F.lit(0)).alias("n_tail_shocks"),
+            mean_pnl.alias("mean_sector_pnl"),
+            mean_return.alias("mean_tail_return"),
+            (mean_pnl / mean_return).alias("share"),
+        )
+    )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian import schemas
 from meridian.operators import metrics, portfolio, revalue, scenarios as scen_ops
 from meridian.session import fresh_dir, reliable_checkpoint
 from meridian.sources import results as results_io
@@ -225,6 +226,19 @@ def tail_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.tail_scenarios(res, metrics.value_at_risk(res, exact=True))
 
 
+def sector_var_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector, the share of the 95% tail scenarios' average summed daily
+    return carried by that sector's shocks: which sectors drive the loss tail
+    behind the 95% expected shortfall."""
+    inst, scen = _inputs(spark, data_dir)
+    per_day = reliable_checkpoint(revalue.portfolio_daily(scen, inst, method=METHOD))
+    res = reliable_checkpoint(revalue.results_from_daily(per_day))
+    tail = metrics.tail_scenarios(res, metrics.value_at_risk(res, (0.05,), exact=True))
+    return metrics.sector_shock_contribution(
+        schemas.conform(scen, schemas.SCENARIOS), portfolio.sector_exposures(inst), per_day, tail
+    )
+
+
 def performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.performance_summary(results(spark, data_dir))
 

@@ -100,3 +100,36 @@ def test_tail_contains_ties(spark):
     var = metrics.value_at_risk(df, alphas=(0.2,), exact=True)
     tail = metrics.tail_scenarios(df, var)
     assert tail.count() == 3
+
+
+def test_sector_contribution_equals_cube_sums(spark, data_root):
+    # Brute force on the odd tables: sum each tail cell's weighted sector term
+    # over the whole instrument cube, per instrument sector.
+    from pyspark.sql import functions as F
+
+    from meridian.operators import revalue
+    from meridian.plans import risk
+
+    data_dir = str(data_root / "odd")
+    got = {r.sector: r for r in risk.sector_var_contribution(spark, data_dir).collect()}
+
+    inst = spark.read.parquet(f"{data_dir}/instruments.parquet")
+    scen = spark.read.parquet(f"{data_dir}/scenarios.parquet")
+    res = revalue.scenario_results(inst, scen, method="factor")
+    tail = metrics.tail_scenarios(res, metrics.value_at_risk(res, (0.05,), exact=True))
+    ids = [r.scenario_id for r in tail.select("scenario_id").distinct().collect()]
+    cells = revalue.revalue_cells(scen, inst).where(F.col("scenario_id").isin(ids))
+    cube = {
+        r.sector: r.pnl
+        for r in cells.where(F.col("sector").isNotNull())
+        .groupBy("sector").agg(F.sum(F.col("sector_hit") * F.col("weight")).alias("pnl")).collect()
+    }
+    daily = revalue.portfolio_daily(scen, inst, method="cells").where(F.col("scenario_id").isin(ids))
+    path = daily.agg(F.sum("portfolio_daily_return")).first()[0] / len(ids)
+
+    assert set(got) == set(cube)
+    for sector, row in got.items():
+        assert row.n_tail_scenarios == len(ids)
+        assert math.isclose(row.mean_sector_pnl, (cube[sector] or 0.0) / len(ids), rel_tol=1e-9, abs_tol=1e-15)
+        assert math.isclose(row.mean_tail_return, path, rel_tol=1e-9)
+        assert math.isclose(row.share, row.mean_sector_pnl / path, rel_tol=1e-9, abs_tol=1e-15)
