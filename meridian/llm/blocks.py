@@ -67,18 +67,21 @@ def grams(prefix: np.ndarray, size: int) -> np.ndarray:
     return (prefix[size:] - prefix[:n]) * _powers("inverse", _BASE_INVERSE, n)
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def text_blocks(
+    batches: Iterator[pa.RecordBatch], column: str = "text", whole: bool = False
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Yield (rows, bytes, offsets) per block: row i's UTF-8 text is
-    ``bytes[offsets[i]:offsets[i + 1]]``. A null text has no bytes."""
+    ``bytes[offsets[i]:offsets[i + 1]]``. A null text has no bytes. ``whole``
+    keeps each batch in one block."""
     for batch in batches:
-        texts = batch.column(batch.schema.get_field_index(column)).fill_null("").cast(pa.large_binary())
+        texts = batch.column(batch.schema.get_field_index(column)).cast(pa.large_binary()).fill_null(b"")
         if not len(texts):
             continue
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
         at = 0
         while at < len(texts):
-            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, "right")) - 1)
+            to = len(texts) if whole else max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, "right")) - 1)
             yield batch.slice(at, to - at), data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]
             at = to
 

@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meridian.llm import license_scan, mixing, quality_classifier, quality_rules, url_filter
+from meridian.llm import (
+    decontaminate,
+    license_scan,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    repeated_spans,
+    url_filter,
+)
+from meridian.llm.near_duplicates import near_duplicate_groups
 from meridian.sources.tables import read_table
 
 
@@ -34,3 +43,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the training mix takes each document."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses if repeated passages are taken out."""
+    return repeated_spans.repeated_span_digest(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, also edited ones."""
+    return decontaminate.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
