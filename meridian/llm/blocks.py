@@ -8,7 +8,7 @@ byte) gives the hash of a stretch from two prefix values.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +59,13 @@ def stretch_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return (prefix[ends] - prefix[starts]) * _powers("inverse", _BASE_INVERSE, len(prefix))[starts]
 
 
+def stretches_from(prefix: np.ndarray, starts: np.ndarray) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+    """For many lengths at the same starts: ``f(k, length)`` hashes the stretches
+    at ``starts[k]``."""
+    before, inverse = prefix[starts], _powers("inverse", _BASE_INVERSE, len(prefix))[starts]
+    return lambda k, length: (prefix[starts[k] + length] - before[k]) * inverse[k]
+
+
 def grams(prefix: np.ndarray, size: int) -> np.ndarray:
     """Hash of the stretch of ``size`` items at every start."""
     n = len(prefix) - size

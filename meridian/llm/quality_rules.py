@@ -25,21 +25,23 @@ GROUP_DOCUMENTS = 200
 SPREADS = 6.0
 
 
-def _per(part: str, whole: str) -> Column:
-    return F.coalesce(F.try_divide(F.expr(part).cast("double"), F.col(whole)), F.lit(0.0))
-
-
+# Each ratio: what is counted, out of how many, and the least range.
 RATIOS = {
-    "symbol_share": (_per("n_symbols", "word_chars"), 0.01),
-    "bang_share": (_per("n_bangs", "word_chars"), 0.01),
-    "upper_share": (_per("n_upper", "word_chars"), 0.04),
+    "symbol_share": ("n_symbols", "word_chars", 0.01),
+    "bang_share": ("n_bangs", "word_chars", 0.01),
+    "upper_share": ("n_upper", "word_chars", 0.04),
     # A heading that comes again once is no fault.
-    "duplicate_line_share": (_per("greatest(n_dup_lines - 1, 0)", "n_lines"), 0.05),
-    "repeated_word_share": (_per("n_repeat_words", "n_words"), 0.08),
-    "word_length": (_per("word_chars", "n_words"), 0.5),
+    "duplicate_line_share": ("greatest(n_dup_lines - 1, 0)", "n_lines", 0.05),
+    "repeated_word_share": ("n_repeat_words", "n_words", 0.08),
+    "word_length": ("word_chars", "n_words", 0.5),
 }
 
 
+def _ratio(name: str) -> Column:
+    part, whole, _ = RATIOS[name]
+    return F.coalesce(F.try_divide(F.expr(part).cast("double"), F.col(whole)), F.lit(0.0))
+
+
 def base_failed() -> Column:
     """Too short, or mostly repetition."""
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
@@ -64,7 +66,7 @@ def thresholds(measured: DataFrame) -> DataFrame:
             quartile(name, 0.75) - quartile(name, 0.25), F.lit(least)
         )
         return frame.select(
-            *keys, F.struct(F.col("n"), *(fence(name, least).alias(name) for name, (_, least) in RATIOS.items())).alias(level)
+            *keys, F.struct(F.col("n"), *(fence(name, least).alias(name) for name, (_, _, least) in RATIOS.items())).alias(level)
         )
 
     own = cutoffs(sketched, "own", ["lang", "source"])
@@ -88,7 +90,7 @@ def judge(documents: DataFrame) -> DataFrame:
     their own; repeated rows are judged alike, each in its own row; columns
     beyond the four are ignored; an empty table gives an empty result."""
     counted = with_counts(documents, ["doc_id", "lang", "source"])
-    measured = stored(counted.withColumns({name: ratio for name, (ratio, _) in RATIOS.items()}), "quality-counts")
+    measured = stored(counted.withColumns({name: _ratio(name) for name in RATIOS}), "quality-counts")
     # Documents that fail the base rule say nothing about what is usual.
     limits = thresholds(measured.filter(~base_failed())).select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"), *(f"{name}_max" for name in RATIOS)

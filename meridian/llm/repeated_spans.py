@@ -20,7 +20,7 @@ anchors. Neighbouring windows mostly share one, so there is about one anchor per
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cmp_to_key
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +32,9 @@ from meridian.llm.storage import stored
 
 LENGTH = 100
 GRAM = 24
-# Anchors with more surroundings than this go by aggregation (case 3).
-SORTED_GROUP = 1000
+# Anchors with more surroundings than this go by aggregation (case 3). So many
+# take about 100 MB of working memory to sort.
+SORTED_GROUP = 20_000
 
 _PLACE = np.uint64((1 << 24) - 1)
 _CHUNK = 1 << 22
@@ -116,10 +117,10 @@ _RUN = "anchor long, run long, doc_id long, start int, n int, lead int, copy boo
 _COPY, _SORT, _AGGREGATE = 0, 1, 2
 
 
-def _classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _classify(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs sorted by anchor, run, doc_id and start: say what each needs, and
     leave out those without a partner. Of an anchor that goes on in the next
-    batch only the first of each surroundings is held, up to SORTED_GROUP."""
+    batch only the first of each surroundings is held, up to ``most``."""
     names = ["anchor", "doc_id", "start", "n", "lead", "kind"]
 
     def out(rows: np.ndarray, kind: np.ndarray | int) -> pa.RecordBatch:
@@ -145,7 +146,7 @@ def _classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, group, sizes = np.unique(rows[0], return_inverse=True, return_counts=True)
         size = sizes[group]
         last = rows[0] == rows[0, -1]
-        many = (size > SORTED_GROUP) | (rows[0] == crowded if crowded is not None else False)
+        many = (size > most) | (rows[0] == crowded if crowded is not None else False)
         yield out(rows[:, many & ~passed], _AGGREGATE)
         yield out(rows[:, ~many & ~last & (size > 1)], _SORT)
         crowded = rows[0, -1] if many[-1] else None
@@ -156,7 +157,8 @@ def _classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def common_extension(prefix: np.ndarray, a: np.ndarray, b: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """How many bytes, up to ``length``, the suffixes at ``a`` and ``b`` share."""
-    agree = lambda k, n: blocks.stretch_hashes(prefix, a[k], a[k] + n) == blocks.stretch_hashes(prefix, b[k], b[k] + n)
+    hash_a, hash_b = blocks.stretches_from(prefix, a), blocks.stretches_from(prefix, b)
+    agree = lambda k, n: hash_a(k, n) == hash_b(k, n)
     shared = np.zeros(len(a), np.int64)
     every = np.arange(len(a))
     whole = agree(every, length)
@@ -283,7 +285,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
-def cut_repeated_spans(documents: DataFrame) -> DataFrame:
+def cut_repeated_spans(documents: DataFrame, sorted_group: int = SORTED_GROUP) -> DataFrame:
     """doc_id, n_bytes, ``kept`` (the bytes that remain) and ``spans`` (start and
     end of each removed stretch, in bytes) for each row of ``documents``
     (doc_id, text).
@@ -300,7 +302,7 @@ def cut_repeated_spans(documents: DataFrame) -> DataFrame:
     key = F.when(F.col("copy"), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor"))
     sorted_runs = runs.repartition(parts, key).sortWithinPartitions("anchor", "run", "doc_id", "start")
     marked = stored(
-        sorted_runs.mapInArrow(_classify, "anchor long, doc_id long, start int, n int, lead int, kind int"), "repeated-runs"
+        sorted_runs.mapInArrow(partial(_classify, sorted_group), "anchor long, doc_id long, start int, n int, lead int, kind int"), "repeated-runs"
     )
 
     # Both joins below read the same shuffled texts.
@@ -329,9 +331,9 @@ def cut_repeated_spans(documents: DataFrame) -> DataFrame:
     )
 
 
-def repeated_span_digest(documents: DataFrame) -> DataFrame:
+def repeated_span_digest(documents: DataFrame, sorted_group: int = SORTED_GROUP) -> DataFrame:
     """What ``cut_repeated_spans`` takes out of each document, in numbers."""
-    cut = cut_repeated_spans(documents)
+    cut = cut_repeated_spans(documents, sorted_group)
     return cut.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
