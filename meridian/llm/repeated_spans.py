@@ -19,7 +19,7 @@ anchors. Neighbouring windows mostly share one, so there is about one anchor per
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -256,7 +256,7 @@ def _compare_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield _later_windows(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the listed windows out of each text."""
     for rows, data, offsets in blocks.text_blocks(batches):
         kept, spans = [], []
@@ -277,15 +277,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             turns = np.flatnonzero(np.diff(np.r_[False, gone, False]))
             spans.append([{"start": int(a), "end": int(b)} for a, b in zip(turns[::2], turns[1::2])])
         yield pa.RecordBatch.from_arrays(
-            [rows.column(0), pa.array(np.diff(offsets)), pa.array(kept, pa.binary()), pa.array(spans, _SPANS)],
-            names=["doc_id", "n_bytes", "kept", "spans"],
+            [rows.column(0), pa.array(np.diff(offsets)), pa.array(kept, pa.binary()), pa.array(spans, _SPANS), *rows.columns[3:]],
+            names=["doc_id", "n_bytes", "kept", "spans", *names],
         )
 
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
-def cut_repeated_spans(documents: DataFrame, sorted_group: int = SORTED_GROUP) -> DataFrame:
+def cut_repeated_spans(documents: DataFrame, sorted_group: int = SORTED_GROUP, carry: Sequence[str] = ()) -> DataFrame:
     """doc_id, n_bytes, ``kept`` (the bytes that remain) and ``spans`` (start and
     end of each removed stretch, in bytes) for each row of ``documents``
     (doc_id, text).
@@ -294,7 +294,8 @@ def cut_repeated_spans(documents: DataFrame, sorted_group: int = SORTED_GROUP) -
     a document with a smaller doc_id, or further ahead in the same one. Null and
     empty texts have no bytes; rows without doc_id are left whole. A doc_id
     stands for one text: its repeated rows are treated alike and aren't copies
-    of each other. Other columns are ignored."""
+    of each other. Of the other columns those named in ``carry`` are returned as
+    ``carried_0``, ``carried_1`` and so on."""
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select("doc_id", "text")
     runs = texts.filter("doc_id IS NOT NULL").mapInArrow(_find_runs, _RUN)
@@ -326,8 +327,12 @@ def cut_repeated_spans(documents: DataFrame, sorted_group: int = SORTED_GROUP) -
     aggregated = windows.join(firsts, "window").filter(place != F.col("first")).select("doc_id", "start", F.lit(1).alias("n"))
     later = marked.filter(F.col("kind") == _COPY).select("doc_id", "start", "n").unionByName(compared).unionByName(aggregated)
     listed = later.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("windows"))
-    return placed.join(listed, "doc_id", "left").select("doc_id", "text", "windows").mapInArrow(
-        _cut, "doc_id long, n_bytes long, kept binary, spans array<struct<start:long,end:long>>"
+    carried = [f"carried_{i}" for i in range(len(carry))]
+    if carry:
+        placed = documents.select("doc_id", "text", *(F.col(c).alias(n) for c, n in zip(carry, carried)))
+    kinds = "".join(f", {n} {documents.schema[c].dataType.simpleString()}" for c, n in zip(carry, carried))
+    return placed.join(listed, "doc_id", "left").select("doc_id", "text", "windows", *carried).mapInArrow(
+        partial(_cut, carried), "doc_id long, n_bytes long, kept binary, spans array<struct<start:long,end:long>>" + kinds
     )
 
 
@@ -343,9 +348,10 @@ def repeated_span_digest(documents: DataFrame, sorted_group: int = SORTED_GROUP)
 def without_repeated_spans(documents: DataFrame) -> DataFrame:
     """``documents`` with the repeated passages taken out of their texts. Half a
     character at the edge of a passage goes with it; so do the replacement
-    characters of a text that is cut."""
-    cut = cut_repeated_spans(documents).dropDuplicates(["doc_id"])
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    changed = cut.filter(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), whole.alias("_text"))
-    joined = documents.join(changed, F.col("doc_id") == F.col("_id"), "left")
-    return joined.withColumn("text", F.coalesce("_text", "text")).select(documents.columns)
+    characters of a text that is cut. A null text comes back empty."""
+    others = [c for c in documents.columns if c not in ("doc_id", "text")]
+    cut = cut_repeated_spans(documents, carry=others)
+    text = F.col("kept").cast("string")
+    whole = F.when(F.size("spans") > 0, F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))).otherwise(text)
+    found = {"doc_id": F.col("doc_id"), "text": whole} | {c: F.col(f"carried_{i}") for i, c in enumerate(others)}
+    return cut.select(*(found[c].alias(c) for c in documents.columns))
