@@ -30,7 +30,8 @@ def latest_shipments(accepted_messages: DataFrame) -> DataFrame:
 
 
 def dwell_times(accepted_messages: DataFrame) -> DataFrame:
-    """Per ``doc_key``: how many accepted messages it has, the broker time of
+    """Per ``doc_key``: how many accepted messages it has (a message delivered
+    again counts again), the broker time of
     its first and of its latest message (ordered by broker timestamp, then
     partition, then offset), the seconds between them, and the normalized
     status of the latest message. One grouped aggregation: ``min``,

@@ -56,6 +56,14 @@ def decode(envelope: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     utf8_ok = F.col("value").isNull() | F.is_valid_utf8(text)
     readable = utf8_ok & F.col("value").isNotNull()
+    # Spark's parser stops after the first complete value. The payload is one
+    # object and nothing else if it is valid both as the only element of an
+    # array and as the only member of an object: whatever follows the closing
+    # brace breaks one of the two.
+    body = F.col("value").cast("string")
+    alone = (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1) & (
+        F.json_array_length(F.concat(F.lit('[{"m":'), body, F.lit("}]"))) == 1
+    )
     # The parses are emitted through a one-element generator: later filters
     # on the decoded fields then refer to its output instead of having the
     # optimizer copy the parse into every predicate.
@@ -63,16 +71,15 @@ def decode(envelope: DataFrame) -> DataFrame:
         *envelope.columns,
         F.inline(F.array(F.struct(
             utf8_ok.alias("_utf8"),
+            F.when(readable, F.coalesce(alone, F.lit(False))).alias("_alone"),
             F.when(readable, F.from_json(text, _TEXT_SCHEMA, _JSON_OPTIONS)).alias("_p"),
             F.when(readable, F.from_json(text, _NUMBER_SCHEMA, _JSON_OPTIONS)).alias("_n"),
         ))),
     )
-    # Spark's parser stops after the first complete value; text after the
-    # closing brace makes the payload invalid JSON.
     is_object = (
         F.col("_p").isNotNull()
         & F.col("_p._corrupt").isNull()
-        & F.rtrim(F.col("value").cast("string")).endswith("}")
+        & F.col("_alone")
     )
     error = (
         F.when(~F.col("_utf8"), F.lit(NOT_UTF8))

@@ -260,10 +260,11 @@ def sector_shock_contribution(
     per_sector = exposures.select("sector", "sector_idx", "vol_exposure").join(
         hits, F.col("sector_idx") == F.col("sector_shock_idx"), "left"
     )
-    mean_pnl = F.coalesce(F.col("_shock_sum") * F.col("vol_exposure"), F.lit(0.0)) / F.col(
-        "n_tail_scenarios"
+    # Without tail scenarios the means are null.
+    mean_pnl = F.try_divide(
+        F.coalesce(F.col("_shock_sum") * F.col("vol_exposure"), F.lit(0.0)), F.col("n_tail_scenarios")
     )
-    mean_return = F.col("_return_sum") / F.col("n_tail_scenarios")
+    mean_return = F.try_divide(F.col("_return_sum"), F.col("n_tail_scenarios"))
     return (
         per_sector.crossJoin(F.broadcast(n_tail)).crossJoin(F.broadcast(path))
         .select(
@@ -273,6 +274,6 @@ def sector_shock_contribution(
             F.coalesce(F.col("_n_hits"), F.lit(0)).alias("n_tail_shocks"),
             mean_pnl.alias("mean_sector_pnl"),
             mean_return.alias("mean_tail_return"),
-            (mean_pnl / mean_return).alias("share"),
+            F.try_divide(mean_pnl, mean_return).alias("share"),
         )
     )

@@ -1,11 +1,10 @@
 """Distributed exact ranking.
 
 A window with no ``partitionBy`` moves every row to one task, so global ranks
-are built from a range-partitioned sort instead: each range partition numbers
-its own rows, a per-partition count (one row per partition) gives each
-partition its starting offset, and offset + local number is the global rank.
-Only the per-partition counts, whose size is bounded by the partition count,
-are ever ordered in one task.
+are built from value counts instead: equal values are counted first (a value
+that half the rows share is one row then), the counts are range-partitioned and
+stored, each partition adds up its own, and the partition totals give each its
+starting rank. Only those totals, one row per partition, meet in one task.
 """
 
 from __future__ import annotations
@@ -15,43 +14,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meridian.session import reliable_checkpoint
 
-def _numbered(values: DataFrame, col: str) -> DataFrame:
-    """Rows of ``values`` with ``_pid`` (range partition, ascending in ``col``)
-    and ``_local`` (1-based position inside the partition)."""
-    ranged = values.repartitionByRange(col).withColumn("_pid", F.spark_partition_id())
-    w = Window.partitionBy("_pid").orderBy(col)
-    return ranged.withColumn("_local", F.row_number().over(w))
 
+def _ranked(df: DataFrame, col: str) -> DataFrame:
+    """Distinct non-null values ``_v`` of ``col`` with the rank before their first
+    (``_before``) and of their last occurrence (``_last``).
 
-def _offsets(numbered: DataFrame) -> DataFrame:
-    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    The ranges are sampled anew whenever the partitioning is planned, so it is
+    stored once and everything after reads the same ranges."""
+    counts = df.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull()).groupBy("_v").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = reliable_checkpoint(counts.repartitionByRange("_v").withColumn("_pid", F.spark_partition_id()))
     running = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.withColumn("_start", F.sum("_cnt").over(running) - F.col("_cnt"))
-
-
-# Distinct sets up to this many rows are numbered by one window task; larger
-# ones by the distributed range sort.
-SMALL_DISTINCT = 100_000
+    totals = ranged.groupBy("_pid").agg(F.sum("_n").alias("_all"))
+    starts = totals.select("_pid", (F.sum("_all").over(running) - F.col("_all")).alias("_start"))
+    within = Window.partitionBy("_pid").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.col("_start") + F.col("_local")
+    return (
+        ranged.withColumn("_local", F.sum("_n").over(within))
+        .join(F.broadcast(starts), "_pid")
+        .select("_v", (last - F.col("_n")).alias("_before"), last.alias("_last"))
+    )
 
 
-def dense_index(df: DataFrame, col: str, out: str, small: int = SMALL_DISTINCT) -> DataFrame:
+def dense_index(df: DataFrame, col: str, out: str) -> DataFrame:
     """Distinct non-null values of ``col`` with their 0-based position in
-    ascending order (binary, i.e. code-point order for strings).
-
-    The distinct count is checked first: a set within ``small`` rows is
-    numbered in one window task (its size is bounded by the check), a larger
-    one with the distributed range sort."""
-    distinct = df.select(col).where(F.col(col).isNotNull()).distinct()
-    if distinct.limit(small + 1).count() <= small:
-        w = Window.orderBy(col)
-        return distinct.select(col, (F.row_number().over(w) - 1).cast("int").alias(out))
-    numbered = _numbered(distinct, col)
-    offsets = _offsets(numbered)
-    return (
-        numbered.join(F.broadcast(offsets.select("_pid", "_start")), "_pid")
-        .select(col, (F.col("_start") + F.col("_local") - 1).cast("int").alias(out))
-    )
+    ascending order (binary, i.e. code-point order for strings)."""
+    ranked = _ranked(df.select(col).distinct(), col)
+    return ranked.select(F.col("_v").alias(col), F.col("_before").cast("int").alias(out))
 
 
 def values_at_ranks(
@@ -63,25 +53,15 @@ def values_at_ranks(
     """For each ``p`` in ``probs``, the value at ascending rank
     ``max(1, ceil(p * n))`` among the ``n`` non-null values of ``col``,
     duplicates kept. One row per prob; the value is null when ``n`` is 0."""
-    spark = df.sparkSession
-    values = df.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull())
-    numbered = _numbered(values, "_v")
-    offsets = _offsets(numbered)
-    total = offsets.agg(F.sum("_cnt").alias("_n"))
-    prob_rows = spark.createDataFrame([(float(p), str(p)) for p in probs], f"{label} double, _p string")
+    ranked = _ranked(df, col)
+    total = ranked.agg(F.max("_last").alias("_total"))
+    prob_rows = df.sparkSession.createDataFrame([(float(p), str(p)) for p in probs], f"{label} double, _p string")
     targets = prob_rows.crossJoin(total).withColumn(
         "_rank",
         F.greatest(
             F.lit(1).cast("long"),
-            F.ceil(F.col("_p").cast("decimal(20,12)") * F.col("_n").cast("decimal(20,0)")).cast("long"),
+            F.ceil(F.col("_p").cast("decimal(20,12)") * F.col("_total").cast("decimal(20,0)")).cast("long"),
         ),
     )
-    located = targets.join(
-        offsets,
-        (F.col("_rank") > F.col("_start")) & (F.col("_rank") <= F.col("_start") + F.col("_cnt")),
-        "left",
-    ).select(label, "_pid", (F.col("_rank") - F.col("_start")).alias("_local"))
-    picked = numbered.join(F.broadcast(located.where(F.col("_pid").isNotNull())), ["_pid", "_local"])
-    return prob_rows.select(label).join(
-        picked.select(label, F.col("_v").alias("value")), label, "left"
-    )
+    picked = ranked.join(F.broadcast(targets), (F.col("_rank") > F.col("_before")) & (F.col("_rank") <= F.col("_last")))
+    return prob_rows.select(label).join(picked.select(label, F.col("_v").alias("value")), label, "left")

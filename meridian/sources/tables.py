@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from meridian.session import is_folder
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -26,7 +28,10 @@ def stream_table(
     schema: StructType,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Read one table of a data folder as a file stream: the folder is the
-    stream source and a glob filter selects the table's file(s)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    return reader.options(**(options or {})).parquet(data_dir)
+    """Read one table of a data folder as a file stream. A table stored as a
+    folder of part files is the stream's source itself; for a single file the
+    source is the data folder, with a filter on the file's name."""
+    reader = spark.readStream.schema(schema).options(**(options or {}))
+    if is_folder(spark, table_path(data_dir, name)):
+        return reader.parquet(table_path(data_dir, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
