@@ -122,3 +122,28 @@ def generate_scenarios(
     shocks = draw_shocks(grid, sector_count(instruments), seed=seed, rng=rng)
     out = flag_tail_events(correlate_shock(shocks, seed=seed, rng=rng))
     return out.select(*[f.name for f in schemas.SCENARIOS.fields])
+
+
+# What the return model multiplies; a step that lacks one of them has no return.
+MODEL_INPUTS = ("market_shock", "vol_shock", "sector_shock_idx", "credit_spread_shock", "momentum_factor")
+
+
+def check_steps(scenarios: DataFrame) -> DataFrame:
+    """Each (scenario_id, time_step) once, with ``faults``: the names of the model
+    inputs that are null or NaN, empty for a complete step."""
+    faulty = [F.when(F.col(c).isNull() | F.isnan(F.col(c).cast("double")), F.lit(c)) for c in MODEL_INPUTS]
+    return scenarios.dropDuplicates(["scenario_id", "time_step"]).withColumn("faults", F.array_compact(F.array(*faulty)))
+
+
+def complete_steps(checked: DataFrame) -> DataFrame:
+    """The complete steps of ``check_steps``, with the tail flag set anew."""
+    return flag_tail_events(checked.filter(F.size("faults") == 0)).select(*[f.name for f in schemas.SCENARIOS.fields])
+
+
+def path_gaps(checked: DataFrame) -> DataFrame:
+    """Scenarios whose path from step 0 to their last one has gaps: ``n_absent``
+    steps were never delivered, ``n_incomplete`` were set aside."""
+    steps = checked.filter("time_step >= 0").groupBy("scenario_id").agg(
+        (F.max("time_step") + 1 - F.count("*")).alias("n_absent"), F.count_if(F.size("faults") > 0).alias("n_incomplete")
+    )
+    return steps.filter("n_absent + n_incomplete > 0")

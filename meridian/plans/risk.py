@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian import schemas
-from meridian.operators import metrics, portfolio, revalue, scenarios as scen_ops
+from meridian.operators import drawdown, metrics, portfolio, revalue, scenarios as scen_ops
 from meridian.session import fresh_dir, reliable_checkpoint
 from meridian.sources import results as results_io
 from meridian.sources.tables import read_table
@@ -286,3 +286,21 @@ def generate_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "generated-scenarios")
     built.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def scenario_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deepest fall of the portfolio's value in each scenario."""
+    return drawdown.scenario_drawdowns(portfolio_daily_returns(spark, data_dir))
+
+
+def clean_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make a delivered scenario table fit for revaluation: store its complete
+    steps, each once, beside the incomplete ones (``quarantine``) and a report of
+    the scenarios with gaps (``gaps``); return the stored complete steps."""
+    path = fresh_dir(spark, "clean-scenarios")
+    scen_ops.check_steps(read_table(spark, data_dir, "scenarios")).write.parquet(f"{path}/checked")
+    checked = spark.read.parquet(f"{path}/checked")
+    checked.filter(F.size("faults") > 0).write.parquet(f"{path}/quarantine")
+    scen_ops.path_gaps(checked).write.parquet(f"{path}/gaps")
+    scen_ops.complete_steps(checked).write.parquet(f"{path}/scenarios")
+    return spark.read.parquet(f"{path}/scenarios")

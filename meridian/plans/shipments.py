@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meridian import schemas
 from meridian.functions import rdf
 from meridian.functions.text import DEFAULT_NAMESPACE
-from meridian.operators import graph, latest as latest_ops, messages, state as state_ops, validation
+from meridian.operators import graph, latest as latest_ops, messages, punctuality, state as state_ops, validation
 from meridian.session import fresh_dir
 from meridian.sources import topic, turtle
 from meridian.sources.tables import read_table
@@ -90,6 +90,11 @@ def shipment_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_ops.dwell_times(validation.accepted(_checked(spark, data_dir)))
 
 
+def carrier_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and by how much each carrier missed the delivery time first promised."""
+    return punctuality.carrier_punctuality(validation.accepted(_checked(spark, data_dir)))
+
+
 def rdf_literals(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = validation.accepted(_checked(spark, data_dir))
     return acc.select(
