@@ -198,15 +198,20 @@ def risk_report(
         F.avg("total_tail_pnl").alias("mean_tail_pnl"),
         *[F.try_divide(_outcome(op, t).cast("double"), n).alias(name) for name, op, t in OUTCOMES],
     )
+    returns = return_quantiles(results, RETURN_PROBS, exact)
     ret_q = _wide(
-        return_quantiles(results, RETURN_PROBS, exact), "prob",
+        returns, "prob",
         {p: f"cum_return_p{round(p * 100):02d}" for p in RETURN_PROBS},
     )
     sharpe_q = _wide(
         sharpe_quantiles(results, SHARPE_PROBS, exact), "prob",
         {p: f"sharpe_p{round(p * 100):02d}" for p in SHARPE_PROBS},
     )
-    shortfall = expected_shortfall(results, VAR_ALPHAS, exact)
+    # Both VaR levels are among the return quantiles: the returns are ranked once.
+    var = returns.filter(F.col("prob").isin(*VAR_ALPHAS)).select(
+        F.col("prob").alias("alpha"), F.col("value").alias("value_at_risk")
+    )
+    shortfall = expected_shortfall_from(results, var)
     var_es = shortfall.agg(
         F.max(F.when(F.col("alpha") == 0.05, F.col("value_at_risk"))).alias("var_95"),
         F.max(F.when(F.col("alpha") == 0.05, F.col("expected_shortfall"))).alias("cvar_95"),
