@@ -5,6 +5,11 @@ text order; a shingle that occurs again counts as another one. Texts that
 differ by a few edits share most of these short sequences, while the same
 sentences in another order don't. Texts that share one are candidates, which
 an alignment of their words then confirms.
+
+Two passes find every link among candidates that matters to the groups. The
+first compares each text with a few partners only and joins most groups. The
+second looks at the candidates that are still apart: outlines of 128 bytes
+show which of them can be similar at all.
 """
 
 from __future__ import annotations
@@ -26,6 +31,13 @@ SIMILARITY = 0.8
 # agree in one with probability 0.8**3, so about one pair in 1,300 is missed.
 SKETCHES = 10
 SAMPLED = 3
+# An outline has two bits for each of 512 parts of the hash range. Of one kind,
+# similar texts differ in 51 on average, and in more than LEAST_DISTANCE about
+# once in 200,000 pairs.
+OUTLINE_BITS = 512
+LEAST_DISTANCE = 82
+# Texts of a crowded key are compared in blocks of so many.
+BLOCK_TEXTS = 5000
 
 _SEEDS = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, SKETCHES + 1, dtype=np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -43,14 +55,19 @@ def shingles(words: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return blocks.mix(blocks.stretch_hashes(blocks.prefix_hashes(words), places, ends)), text
 
 
-def order_sketches(hashes: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
-    """One row of ``SKETCHES`` keys per text that has shingles."""
+def occurrences(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """How often each shingle has stood in its text before."""
     order = np.lexsort((hashes, text))
     fresh = np.ones(len(order), bool)
     fresh[1:] = (hashes[order][1:] != hashes[order][:-1]) | (text[order][1:] != text[order][:-1])
     ranks = np.arange(len(order))
     occurrence = np.empty(len(order), np.uint64)
     occurrence[order] = ranks - np.maximum.accumulate(np.where(fresh, ranks, 0))
+    return occurrence
+
+
+def order_sketches(hashes: np.ndarray, occurrence: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
+    """One row of ``SKETCHES`` keys per text that has shingles."""
     labelled = blocks.mix(hashes + occurrence * _ODD)
 
     sizes = np.bincount(text, minlength=n_texts)
@@ -74,19 +91,46 @@ def order_sketches(hashes: np.ndarray, text: np.ndarray, n_texts: int) -> np.nda
     return keys
 
 
+def outlines(hashes: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
+    """One row of 64-bit words per text, from its distinct shingles.
+
+    The first half tells for each part of the hash range whether the number of
+    shingles in it is odd: texts differ there in no more parts than they have
+    shingles apart. That is sharp for short texts. The second half has a bit of
+    each part's least hash, which estimates the similarity of long ones."""
+    values = blocks.mix(hashes ^ _SEEDS[-1])
+    part = text * OUTLINE_BITS + (values % np.uint64(OUTLINE_BITS)).astype(np.int64)
+    odd = np.bincount(part, minlength=n_texts * OUTLINE_BITS) & 1
+    least = np.full(n_texts * OUTLINE_BITS, _MOST)
+    np.minimum.at(least, part, blocks.mix(values))
+    low = (least != _MOST) & ((least & np.uint64(1)) == 1)
+    bits = np.stack([odd.astype(bool), low]).reshape(2, n_texts, OUTLINE_BITS)
+    return np.packbits(np.concatenate(bits, axis=1), axis=1).view(np.int64)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, two hashes of the whole text, and the sketches (none without words)."""
+    """doc_id, two hashes of the whole text, the sketches (none without words), the
+    outline and the number of distinct shingles."""
     for rows, data, offsets in blocks.text_blocks(batches):
         starts, ends, edges = blocks.words(data, offsets)
         keys: list = [None] * rows.num_rows
+        outline: list = [None] * rows.num_rows
+        size = np.zeros(rows.num_rows, np.int64)
         if len(starts):
             hashes, text = shingles(blocks.word_hashes(data, starts, ends), edges)
-            for i, row in zip(np.unique(text), order_sketches(hashes, text, rows.num_rows).view(np.int64)):
+            occurrence = occurrences(hashes, text)
+            first = occurrence == 0
+            outline = list(outlines(hashes[first], text[first], rows.num_rows))
+            size = np.bincount(text[first], minlength=rows.num_rows)
+            for i, row in zip(np.unique(text), order_sketches(hashes, occurrence, text, rows.num_rows).view(np.int64)):
                 keys[i] = row
         whole = blocks.stretch_hashes(blocks.prefix_hashes(blocks.BYTE_VALUES[data]), offsets[:-1], offsets[1:])
         yield pa.RecordBatch.from_arrays(
-            [rows.column(0), rows.column(2), pa.array(blocks.mix(whole).view(np.int64)), pa.array(keys, pa.list_(pa.int64()))],
-            names=["doc_id", "copy_a", "copy_b", "keys"],
+            [
+                rows.column(0), rows.column(2), pa.array(blocks.mix(whole).view(np.int64)),
+                pa.array(keys, pa.list_(pa.int64())), pa.array(outline, pa.list_(pa.int64())), pa.array(size),
+            ],
+            names=["doc_id", "copy_a", "copy_b", "keys", "outline", "size"],
         )
 
 
@@ -144,17 +188,19 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(found, pa.float64())], names=["a", "b", "similarity"])
 
 
-def candidate_pairs(sketched: DataFrame) -> DataFrame:
-    """Pairs (a, b) to compare among texts (id, keys).
-
-    Within a group that shares a key not all pairs are made: every text is
-    compared with the group's center and with its smallest and largest id. The
-    center is the text whose keys are the most common ones, which is the original
-    where a group consists of edited copies. As ten sketches group the texts in
-    ten ways, a text meets several partners. Work is linear in the group."""
+def shared_keys(sketched: DataFrame) -> DataFrame:
+    """(key, id, n) for every key that ``n`` > 1 of the texts (id, keys) have."""
     keyed = sketched.select("id", F.explode("keys").alias("key"))
-    sizes = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = stored(keyed.join(sizes, "key"), "near-duplicate-keys")
+    return keyed.join(keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "key")
+
+
+def first_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) to compare first among texts that share a key.
+
+    Every text meets its key's center and the texts with the smallest and the
+    largest id. The center is the text whose keys are the most common ones,
+    which is the original where edited copies share a key. Work is linear in
+    the number of texts."""
     common = shared.groupBy("id").agg(F.sum("n").alias("common"))
     ranked = shared.select("id", "key").join(common, "id")
     centers = ranked.groupBy("key").agg(
@@ -169,6 +215,55 @@ def candidate_pairs(sketched: DataFrame) -> DataFrame:
     )
 
 
+def remaining_pairs(shared: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Pairs (a, b) that share a key, lie in different groups so far, and have
+    outlines close enough for similar texts; ``grouped`` has id, outline, size and group.
+
+    Of each key, the texts outside its largest group are held against all its
+    texts. A key with many of both is cut into blocks, so that no task gets
+    more than ``BLOCK_TEXTS`` of either side at once; only close pairs leave
+    the join."""
+    named = shared.select("key", "id").join(grouped, "id")
+    sizes = named.groupBy("key", "group").agg(F.count("*").alias("texts"))
+    mixed = sizes.groupBy("key").agg(F.sum("texts").alias("n"), F.max(F.struct("texts", "group")).alias("main")).filter("n > main.texts")
+    members = stored(
+        named.join(mixed, "key").select(
+            "key", "id", "outline", "size", "group", (F.col("group") == F.col("main.group")).alias("in_main"),
+            F.ceil(F.col("n") / BLOCK_TEXTS).alias("rows"), F.ceil((F.col("n") - F.col("main.texts")) / BLOCK_TEXTS).alias("columns"),
+        ),
+        "near-duplicate-rest",
+    )
+    own = lambda blocks_: F.pmod(F.xxhash64("id"), F.col(blocks_))
+    every = lambda blocks_: F.explode(F.sequence(F.lit(0), F.col(blocks_) - 1))
+    all_texts = members.select(
+        "key", own("rows").alias("row"), every("columns").alias("column"),
+        F.col("id").alias("a"), F.col("outline").alias("outline_a"), F.col("size").alias("size_a"), F.col("group").alias("group_a"), "in_main",
+    )
+    others = members.filter("NOT in_main").select(
+        "key", every("rows").alias("row"), own("columns").alias("column"),
+        F.col("id").alias("b"), F.col("outline").alias("outline_b"), F.col("size").alias("size_b"), F.col("group").alias("group_b"),
+    )
+    differ = [F.bit_count(F.col("outline_a")[i].bitwiseXOR(F.col("outline_b")[i])) for i in range(2 * OUTLINE_BITS // 64)]
+    odd, least = sum(differ[: len(differ) // 2]), sum(differ[len(differ) // 2 :])
+    # Two sets of similarity s differ in (1 - s) / (1 + s) of their summed sizes.
+    close = (odd <= (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("size_a") + F.col("size_b")) + 1e-6) & (least <= LEAST_DISTANCE)
+    apart = F.col("in_main") | (F.col("group_a") < F.col("group_b"))
+    met = all_texts.join(others, ["key", "row", "column"]).filter(apart & close)
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) whose texts are near duplicates; ``texts`` has one row per doc_id.
+
+    A center meets many texts: as side a its text is joined first, so that the
+    second join spreads the pairs by their other side."""
+    joined = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
+        texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
+    )
+    compared = joined.select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long, similarity double")
+    return compared.filter(F.col("similarity") >= SIMILARITY).select("a", "b")
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """doc_id and group_id, the smallest doc_id among its near duplicates, for
     each row of ``documents`` (doc_id, text).
@@ -181,26 +276,30 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     texts = documents.filter("doc_id IS NOT NULL").select("doc_id", "text")
     sketched = stored(
         texts.withColumn("copy_a", F.coalesce(F.xxhash64("text"), F.lit(0))).mapInArrow(
-            _sketch, "doc_id long, copy_a long, copy_b long, keys array<long>"
+            _sketch, "doc_id long, copy_a long, copy_b long, keys array<long>, outline array<long>, size long"
         ),
         "near-duplicate-sketches",
     )
     copies = sketched.filter("keys IS NOT NULL").groupBy("copy_a", "copy_b")
-    distinct = stored(copies.agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys")), "near-duplicate-texts")
-
-    pairs = candidate_pairs(distinct)
-    placed = texts.dropDuplicates(["doc_id"])
-    # A center meets many texts: its text is joined first, so that the second
-    # join spreads the pairs by their other side.
-    joined = pairs.join(placed.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        placed.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
+    distinct = stored(
+        copies.agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"), F.first("outline").alias("outline"), F.first("size").alias("size")),
+        "near-duplicate-texts",
     )
-    links = joined.select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long, similarity double")
-    groups = connected_components(links.filter(F.col("similarity") >= SIMILARITY).select("a", "b"))
+    shared = stored(shared_keys(distinct), "near-duplicate-keys")
+    placed = texts.dropDuplicates(["doc_id"])
 
-    named = distinct.select("copy_a", "copy_b", "id").join(groups, "id", "left").select(
-        "copy_a", "copy_b", F.coalesce("component", "id").alias("group_id")
-    )
+    def regrouped(grouped: DataFrame, links: DataFrame) -> DataFrame:
+        """``grouped`` after joining the groups that ``links`` (a, b) connect."""
+        merged = connected_components(links).select(F.col("id").alias("group"), "component")
+        return grouped.join(merged, "group", "left").withColumn("group", F.coalesce("component", "group")).drop("component")
+
+    alone = distinct.select("copy_a", "copy_b", "id", "outline", "size", F.col("id").alias("group"))
+    grouped = stored(regrouped(alone, confirmed(first_pairs(shared), placed)), "near-duplicate-groups")
+    late = confirmed(remaining_pairs(shared, grouped.select("id", "outline", "size", "group")), placed)
+    group_of = lambda side: grouped.select(F.col("id").alias(side), F.col("group").alias(f"group_{side}"))
+    links = late.join(group_of("a"), "a").join(group_of("b"), "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+
+    named = regrouped(grouped, links).select("copy_a", "copy_b", F.col("group").alias("group_id"))
     return sketched.join(named, ["copy_a", "copy_b"], "left").select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
 
 

@@ -59,7 +59,11 @@ def test_cut_texts_stay_valid(spark):
     assert got == {1: passage + "a", 2: "bc", None: "kept"}
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("second_pass_alone", [False, True])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, second_pass_alone):
+    if second_pass_alone:
+        monkeypatch.setattr(near_duplicates, "first_pairs", lambda shared: shared.filter("false").selectExpr("id AS a", "id AS b"))
+        monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 7)
     rng = random.Random(3)
     originals = [made_up(rng, rng.randint(90, 300)) for _ in range(12)]
     texts = originals + [edited(rng, t, rng.randint(0, 4)) for t in originals for _ in range(rng.choice([0, 1, 3, 20]))]
@@ -97,6 +101,19 @@ def test_same_sentences_in_another_order_are_no_duplicates():
     assert near_duplicates.similarity(words, np.roll(words, 1000)) == 0.0
 
 
+def test_outlines_of_similar_texts_are_close():
+    import numpy as np
+
+    rng = np.random.default_rng(2)
+    for common in (4, 60, 400, 5000):
+        own = common // 8
+        hashes = rng.integers(0, 1 << 63, common + 2 * own).astype(np.uint64)
+        sets = np.concatenate([hashes[: common + own], hashes[:common], hashes[common + own :]])
+        bits = near_duplicates.outlines(sets, np.repeat([0, 1], common + own), 2)
+        odd, least = (sum(int(x).bit_count() for x in half) for half in np.split((bits[0] ^ bits[1]).view(np.uint64), 2))
+        assert odd <= 2 * own and least <= near_duplicates.LEAST_DISTANCE
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
