@@ -38,6 +38,8 @@ OUTLINE_BITS = 512
 LEAST_DISTANCE = 82
 # Texts of a crowded key are compared in blocks of so many.
 BLOCK_TEXTS = 5000
+# Long texts are aligned in strips of so many words (at most 32 MB).
+STRIP_WORDS = 16_384
 
 _SEEDS = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, SKETCHES + 1, dtype=np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -159,19 +161,46 @@ def edit_distance(a: np.ndarray, b: np.ndarray, band: int) -> int | None:
     return None
 
 
+def common_words(a: np.ndarray, b: np.ndarray) -> int:
+    """Length of the longest common subsequence, with one bit for each word of ``a``.
+
+    The time doesn't depend on how many edits lie between the two. ``a`` is taken
+    in strips, which bound the memory; each hands its carries to the next."""
+    carries, others, found = [0] * len(b), b.tolist(), 0
+    for begin in range(0, len(a), STRIP_WORDS):
+        strip = a[begin : begin + STRIP_WORDS].tolist()
+        places: dict[int, int] = {}
+        for i, word in enumerate(strip):
+            places[word] = places.get(word, 0) | 1 << i
+        every = (1 << len(strip)) - 1
+        row = every
+        for j, word in enumerate(others):
+            met = row & places.get(word, 0)
+            if met or carries[j]:
+                total = row + met + carries[j]
+                carries[j] = total >> len(strip)
+                row = (total | (row - met)) & every
+        found += len(strip) - row.bit_count()
+    return found
+
+
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Share of common shingles of two word sequences that can be aligned, else 0.
 
-    Edits that leave most shingles whole are few, and each spoils at least one;
-    so the band needs to be no wider than the number of spoiled shingles."""
+    They can if at most 1 - ``SIMILARITY`` of their words are left out. Replaced
+    words are few where most shingles are common, and a search edit by edit finds
+    them soon. A moved passage spoils few shingles but leaves out all its words,
+    so what that search doesn't reach is decided by the common subsequence."""
     sets = [np.unique(shingles(w, np.array([0, len(w)]))[0], return_counts=True) for w in (a, b)]
     common, i, j = np.intersect1d(sets[0][0], sets[1][0], assume_unique=True, return_indices=True)
     share = len(common) / (len(sets[0][0]) + len(sets[1][0]) - len(common))
     if share < SIMILARITY:
         return share
+    most = int((1 - SIMILARITY) * (len(a) + len(b)))
     spoiled = sets[0][1].sum() + sets[1][1].sum() - 2 * np.minimum(sets[0][1][i], sets[1][1][j]).sum()
-    band = int(min(spoiled, (1 - SIMILARITY) * (len(a) + len(b))))
-    return share if edit_distance(a, b, band) is not None else 0.0
+    if edit_distance(a, b, int(min(spoiled, most))) is not None:
+        return share
+    return share if len(a) + len(b) - 2 * common_words(a, b) <= most else 0.0
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -101,6 +101,24 @@ def test_same_sentences_in_another_order_are_no_duplicates():
     assert near_duplicates.similarity(words, np.roll(words, 1000)) == 0.0
 
 
+def test_a_moved_sentence_leaves_near_duplicates(spark):
+    words = [f"w{i}" for i in range(500)]
+    moved = words[:100] + words[120:400] + words[100:120] + words[400:]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(moved))], "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicates.near_duplicate_groups(docs).collect()} == {(1, 1), (2, 1)}
+
+
+@pytest.mark.parametrize("strip", [near_duplicates.STRIP_WORDS, 7])
+def test_common_words_and_edits_agree(monkeypatch, strip):
+    import numpy as np
+
+    monkeypatch.setattr(near_duplicates, "STRIP_WORDS", strip)
+    rng = np.random.default_rng(4)
+    for _ in range(50):
+        a, b = (rng.integers(0, 6, rng.integers(1, 90)).astype(np.uint64) for _ in range(2))
+        assert len(a) + len(b) - 2 * near_duplicates.common_words(a, b) == near_duplicates.edit_distance(a, b, 200)
+
+
 def test_outlines_of_similar_texts_are_close():
     import numpy as np
 
