@@ -172,7 +172,7 @@ def _leaks(texts: DataFrame, items: Items) -> DataFrame:
                 key = int(text[k]), int(item[line[k]])
                 size = int(items.edges[key[1] + 1] - items.edges[key[1]])
                 margin = size // 4 + 4
-                if expected[k] <= done.get(key, -1):
+                if key in done and expected[k] <= done[key]:
                     continue
                 # Seeds a little further on belong to the same alignment.
                 done[key] = int(expected[k]) + margin // 2

@@ -157,6 +157,15 @@ def test_benchmark_leaks(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == planted
 
 
+def test_a_text_may_begin_inside_an_item(spark):
+    said = made_up(random.Random(9), 40)
+    docs = spark.createDataFrame([(1, said.split(" ", 1)[1]), (2, said.split(" ", 3)[3])], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, said)], "item_id long, text string")
+    for parts in (1, 2):
+        found = decontaminate.find_leaks(docs.repartition(parts, "doc_id"), benchmark)
+        assert {(r["doc_id"], r["item_id"], r["first_word"]) for r in found.collect()} == {(1, 5, 0), (2, 5, 0)}
+
+
 @pytest.mark.parametrize(
     "operator",
     [near_duplicates.near_duplicate_groups, near_duplicates.one_per_group, repeated_spans.repeated_span_digest, repeated_spans.without_repeated_spans],
