@@ -27,11 +27,12 @@ BASE_PHRASES = {
     "mit license": "mit",
 }
 
-# Families with versions: label, wordings of the name, keyword, versions.
+# Families with versions: label, wordings of the name, keyword, versions. A name
+# comes before the names that it contains.
 VERSIONED = (
-    ("gpl", r"(?:gnu )?general public license|gnu gpl", "gpl|general public", ("1", "2", "3")),
-    ("lgpl", r"(?:gnu )?(?:lesser|library) general public license|gnu lgpl", "lgpl|general public", ("2", "2 1", "3")),
     ("agpl", r"(?:gnu )?affero general public license|gnu agpl", "agpl|affero", ("1", "3")),
+    ("lgpl", r"(?:gnu )?(?:lesser|library) general public license|gnu lgpl", "lgpl|general public", ("2", "2 1", "3")),
+    ("gpl", r"(?:gnu )?general public license|gnu gpl", "gpl|general public", ("1", "2", "3")),
     ("gfdl", r"(?:gnu )?free documentation license", "free documentation", ("1 1", "1 2", "1 3")),
     ("apache", r"apache (?:software )?license", "apache", ("1 0", "1 1", "2 0", "2")),
     ("mpl", r"mozilla public license", "mozilla", ("1 0", "1 1", "2 0")),

@@ -60,6 +60,13 @@ def test_license_scan():
     assert len(license_scan.signature_rules()) > 300
 
 
+def test_a_license_name_hides_the_names_inside_it():
+    labels = lambda text: license_scan.scan_text(text)[5]
+    assert labels("under the GNU Lesser General Public License version 2.1 or") == "lgpl-2.1"
+    assert labels("under the GNU Lesser General Public License or") == "lgpl"
+    assert labels("under the GNU Affero General Public License version 3 or") == "agpl-3"
+
+
 def test_url_cascade_is_exact(spark):
     pages = [(i, f"http://{'spam' if i % 7 == 0 else 'site'}-{i % 900}.Example.net/p/{i}?q#f") for i in range(3000)]
     pages += [(9001, None), (9002, "no-scheme/x"), (9003, "https://a.ORG"), (9004, "https://b.example.org/es/x"), (9005, "ftp://x.com/de/1")]
