@@ -27,34 +27,38 @@ BASE_PHRASES = {
     "mit license": "mit",
 }
 
-# Families with versions: label, wordings of the name, keyword, versions. A name
-# comes before the names that it contains.
+# Families with versions: label, wordings of the name, short names that mean the
+# license only beside a version or in a notice, keyword, versions. A name comes
+# before the names that it contains.
 VERSIONED = (
-    ("agpl", r"(?:gnu )?affero general public license|gnu agpl", "agpl|affero", ("1", "3")),
-    ("lgpl", r"(?:gnu )?(?:lesser|library) general public license|gnu lgpl", "lgpl|general public", ("2", "2 1", "3")),
-    ("gpl", r"(?:gnu )?general public license|gnu gpl", "gpl|general public", ("1", "2", "3")),
-    ("gfdl", r"(?:gnu )?free documentation license", "free documentation", ("1 1", "1 2", "1 3")),
-    ("apache", r"apache (?:software )?license", "apache", ("1 0", "1 1", "2 0", "2")),
-    ("mpl", r"mozilla public license", "mozilla", ("1 0", "1 1", "2 0")),
-    ("epl", r"eclipse public license", "eclipse", ("1 0", "2 0")),
-    ("eupl", r"european union public licen[cs]e", "european union", ("1 0", "1 1", "1 2")),
-    ("cddl", r"common development and distribution license", "common development", ("1 0", "1 1")),
-    ("cpl", r"common public license", "common public", ("1 0",)),
-    ("osl", r"open software license", "open software", ("1 0", "2 0", "2 1", "3 0")),
-    ("afl", r"academic free license", "academic free", ("1 1", "1 2", "2 0", "2 1", "3 0")),
-    ("artistic", r"artistic license", "artistic", ("1 0", "2 0")),
-    ("bsl", r"boost software license", "boost", ("1 0",)),
-    ("ofl", r"(?:sil )?open font license", "open font", ("1 0", "1 1")),
-    ("odc-by", r"open data commons attribution license", "open data commons", ("1 0",)),
-    ("odbl", r"open database license", "open database", ("1 0",)),
-    ("zpl", r"zope public license", "zope", ("1 1", "2 0", "2 1")),
-    ("php", r"php license", "php license", ("3 0", "3 01")),
-    ("python", r"python (?:software foundation )?license", "python", ("2", "2 0")),
+    ("agpl", r"(?:gnu )?affero (?:general public licen[cs]e|gpl)|(?:gnu )?agpl", "", "agpl|affero", ("1", "3")),
+    ("lgpl", r"(?:gnu )?(?:lesser|library) (?:general public licen[cs]e|gpl)|(?:gnu )?lgpl", "", "lgpl|lesser g|library g", ("2", "2 1", "3")),
+    ("gpl", r"(?:gnu )?general public licen[cs]e|(?:gnu )?gpl", "", "gpl|general public", ("1", "2", "3")),
+    ("gfdl", r"(?:gnu )?free documentation licen[cs]e|gfdl|gnu fdl", "", "free documentation|gfdl|gnu fdl", ("1 1", "1 2", "1 3")),
+    ("apache", r"apache (?:software )?licen[cs]e", "apache|asl", "apache|asl", ("1 0", "1 1", "2 0", "2")),
+    ("mpl", r"mozilla public licen[cs]e", "mpl", "mozilla|mpl", ("1 0", "1 1", "2 0")),
+    ("epl", r"eclipse public licen[cs]e", "epl", "eclipse|epl", ("1 0", "2 0")),
+    ("eupl", r"european union public licen[cs]e", "eupl", "european union|eupl", ("1 0", "1 1", "1 2")),
+    ("cddl", r"common development and distribution licen[cs]e", "cddl", "common development|cddl", ("1 0", "1 1")),
+    ("cpl", r"common public licen[cs]e", "cpl", "common public|cpl", ("1 0",)),
+    ("osl", r"open software licen[cs]e", "osl", "open software|osl", ("1 0", "2 0", "2 1", "3 0")),
+    ("afl", r"academic free licen[cs]e", "afl", "academic free|afl", ("1 1", "1 2", "2 0", "2 1", "3 0")),
+    ("artistic", r"artistic licen[cs]e", "artistic", "artistic", ("1 0", "2 0")),
+    ("bsl", r"boost software licen[cs]e", "bsl", "boost|bsl", ("1 0",)),
+    ("ofl", r"(?:sil )?open font licen[cs]e", "ofl", "open font|ofl", ("1 0", "1 1")),
+    ("odc-by", r"open data commons attribution licen[cs]e", "odc by", "open data commons|odc by", ("1 0",)),
+    ("odbl", r"open database licen[cs]e", "odbl", "open database|odbl", ("1 0",)),
+    ("zpl", r"zope public licen[cs]e", "zpl", "zope|zpl", ("1 1", "2 0", "2 1")),
+    ("php", r"php licen[cs]e", "", "php licen", ("3 0", "3 01")),
+    ("python", r"python (?:software foundation )?licen[cs]e", "", "python", ("2", "2 0")),
 )
 
-# How a version follows a name, and the notices that may come before it.
-VERSION_FORMS = (r"{name} v(?:ersion)? ?{version}", r"{name} {version}")
-NOTICES = (r"licensed under (?:the )?(?:terms of (?:the )?)?", r"released under (?:the )?", r"distributed under (?:the )?", r"")
+# What may come before a name, and how a version stands beside it.
+NOTICE = r"(?:licen[cs]ed|released|distributed|published|available|modify it) under (?:the )?(?:terms of (?:the )?)?"
+BESIDE = (
+    r"(?:{notice})?(?:(?:{name})(?: as published by the free software foundation)?(?: either)? ?(?:v(?:ersion)? ?)?{version}"
+    r"(?: only| or later)?|version {version} of the (?:{name}))"
+)
 
 CREATIVE_COMMONS = {
     "cc-by": "attribution", "cc-by-sa": "attribution share ?alike", "cc-by-nd": "attribution no ?deriv(?:ative)?s",
@@ -71,17 +75,86 @@ SINGLE = (
     ("zlib", r"this software is provided as is without any express or implied warranty", "provided as is"),
     ("unlicense", r"free and unencumbered software released into the public domain", "unencumbered"),
     ("wtfpl", r"do what the fuck you want to public license", "want to public"),
-    ("cc0", r"cc0(?: 1 0)?(?: universal)?|creative commons zero", "cc0|creative commons zero"),
-    ("mit", r"(?:the )?mit licen[cs]e|licensed under mit", "mit"),
+    ("cc0", r"cc0(?: 1 0)?(?: universal)?|creative commons zero|creativecommons org publicdomain zero", "cc0|creative commons zero|publicdomain zero"),
+    ("bsd-4-clause", r"(?:original|4 clause|four clause) bsd licen[cs]e|bsd 4 clause(?: license)?", "bsd"),
+    ("x11", r"except as contained in this notice the names? of .{1,80}? shall not be used in advertising", "except as contained"),
+    ("cc0", r"has waived all copyright and related (?:or|and) neighbou?ring rights", "has waived all copyright"),
+    ("mit", rf"(?:the )?mit licen[cs]e|{NOTICE}mit|licen[cs]e mit", "mit"),
     ("bsd-2-clause", r"(?:simplified|2 clause|two clause) bsd license|bsd 2 clause(?: license)?", "bsd"),
     ("bsd-3-clause", r"(?:new|revised|modified|3 clause|three clause) bsd license|bsd 3 clause(?: license)?", "bsd"),
-    ("bsd", r"bsd licen[cs]e", "bsd"),
-    ("isc", r"isc license", "isc license"),
+    ("bsd", rf"bsd licen[cs]e|{NOTICE}bsd|licen[cs]e bsd", "bsd"),
+    ("isc", rf"isc licen[cs]e|{NOTICE}isc|licen[cs]e isc", "isc"),
     ("public-domain", r"(?:in|into|to) the public domain|public domain dedication", "public domain"),
     ("all-rights-reserved", r"all rights reserved", "all rights reserved"),
     ("proprietary", r"proprietary and confidential|unauthori[sz]ed copying of this file", "proprietary|copying of this file"),
 )
 
+# Sentences of license texts, and addresses of licenses.
+SENTENCES = (
+    ("apache-2.0", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"),
+    ("apache-2.0", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("apache-2.0", "apache org licenses license 2 0"),
+    ("apache-1.1", "this product includes software developed by the apache software foundation"),
+    ("mpl-2.0", "if a copy of the mpl was not distributed with this file you can obtain one at"),
+    ("gpl-2", "the gnu general public license is intended to guarantee your freedom to share and change free software"),
+    ("gpl-3", "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("agpl-3", "the gnu affero general public license is a free copyleft license for software and other kinds of works"),
+    ("lgpl-2.1", "this license the lesser general public license applies to some specially designated software packages"),
+    ("gfdl", "the purpose of this license is to make a manual textbook or other functional and useful document free"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("bsd", "redistributions of source code must retain the above copyright notice"),
+    ("bsd", "redistributions in binary form must reproduce the above copyright notice"),
+    ("bsd-4-clause", "all advertising materials mentioning features or use of this software must display the following acknowledgement"),
+    ("zlib", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("bsl-1.0", "boost org license 1 0"),
+    ("unlicense", "anyone is free to copy modify publish use compile sell or distribute this software"),
+    ("unlicense", "unlicense org"),
+    ("ofl", "the goals of the open font license ofl are to stimulate worldwide development of collaborative font projects"),
+    ("ofl", "scripts sil org ofl"),
+    ("artistic-1.0", "the copyright holder maintains some semblance of artistic control over the development of the package"),
+    ("beerware", "as long as you retain this notice you can do whatever you want with this stuff"),
+    ("postgresql", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("json", "the software shall be used for good not evil"),
+    ("openssl", "this product includes software developed by the openssl project"),
+)
+
+# Licenses known by one name.
+NAMES = {
+    "0bsd": "zero clause bsd license", "apsl": "apple public source license", "beerware": "beer ware license", "blueoak": "blue oak model license",
+    "busl": "business source license", "cecill": "cecill free software license agreement", "commons-clause": "commons clause",
+    "ecl": "educational community license", "elastic": "elastic license", "hippocratic": "hippocratic license", "icu": "icu license",
+    "ijg": "independent jpeg group license", "ipl": "ibm public license", "lppl": "latex project public license", "ms-pl": "microsoft public license",
+    "ms-rl": "microsoft reciprocal license", "mulanpsl": "mulan permissive software license", "ncsa": "ncsa open source license",
+    "npl": "netscape public license", "openldap": "openldap public license", "openrail": "creativeml open rail m", "openssl": "openssl license",
+    "pddl": "public domain dedication and license", "postgresql": "postgresql license", "qpl": "q public license", "rpl": "reciprocal public license",
+    "sleepycat": "sleepycat license", "spl": "sun public license", "sspl": "server side public license", "unicode": "unicode license agreement",
+    "unlicense": "the unlicense", "upl": "universal permissive license", "vim": "vim license", "w3c": "w3c software notice and license",
+    "x11": "x11 license", "zlib": "zlib license",
+}
+
+# Identifiers of the SPDX list that mean a license only after a tag or in an address.
+IDENTIFIERS = """
+    0BSD AAL Abstyles Adobe-2006 Adobe-Glyph ADSL Afmparse Aladdin AMDPLPA AML AMPAS ANTLR-PD APAFML APL-1.0 APSL-1.0 APSL-1.1 APSL-1.2 APSL-2.0
+    Bahyph Barr Beerware BitTorrent-1.0 BitTorrent-1.1 BlueOak-1.0.0 Borceux BSD-1-Clause BSD-2-Clause BSD-2-Clause-Patent BSD-3-Clause
+    BSD-3-Clause-Attribution BSD-3-Clause-Clear BSD-3-Clause-LBNL BSD-4-Clause BSD-4-Clause-UC BSD-Protection BSD-Source-Code BUSL-1.1 bzip2-1.0.6
+    Caldera CATOSL-1.1 CDLA-Permissive-1.0 CDLA-Permissive-2.0 CDLA-Sharing-1.0 CECILL-1.0 CECILL-1.1 CECILL-2.0 CECILL-2.1 CECILL-B CECILL-C
+    ClArtistic CNRI-Jython CNRI-Python Condor-1.1 CPAL-1.0 CPOL-1.02 Crossword CUA-OPL-1.0 Cube curl D-FSL-1.0 diffmark DOC Dotseqn DSDP dvipdfm
+    ECL-1.0 ECL-2.0 EFL-1.0 EFL-2.0 eGenix Elastic-2.0 Entessa ErlPL-1.1 EUDatagrid Eurosym Fair Frameworx-1.0 FreeImage FSFAP FSFUL FSFULLR FTL
+    Giftware GL2PS Glide Glulxe gnuplot gSOAP-1.3b HaskellReport HPND IBM-pibs ICU IJG ImageMagick iMatix Imlib2 Info-ZIP Intel Intel-ACPI
+    Interbase-1.0 IPA IPL-1.0 ISC JasPer-2.0 JSON LAL-1.2 LAL-1.3 Latex2e Leptonica LGPLLR Libpng libpng-2.0 libtiff LiLiQ-P-1.1 LiLiQ-R-1.1 LPL-1.0
+    LPL-1.02 LPPL-1.0 LPPL-1.1 LPPL-1.2 LPPL-1.3a LPPL-1.3c MakeIndex MirOS MIT MIT-0 MIT-advertising MIT-CMU MIT-enna MIT-feh MITNFA Motosoto
+    mpich2 MS-PL MS-RL MTLL MulanPSL-1.0 MulanPSL-2.0 Multics Mup NASA-1.3 Naumen NBPL-1.0 NCSA Net-SNMP NetCDF Newsletr NGPL NLOD-1.0 NLPL Nokia
+    NOSL Noweb NPL-1.0 NPL-1.1 NPOSL-3.0 NRL NTP OCCT-PL OCLC-2.0 OFL-1.1-RFN OGL-UK-3.0 OGTSL OLDAP-2.8 OML OpenSSL OPL-1.0 OSET-PL-2.1 PDDL-1.0
+    PHP-3.0 PHP-3.01 Plexus PostgreSQL psfrag psutils PSF-2.0 Python-2.0 Qhull QPL-1.0 Rdisc RHeCos-1.1 RPL-1.1 RPL-1.5 RPSL-1.0 RSA-MD RSCPL Ruby
+    Saxpath SCEA Sendmail SGI-B-1.0 SGI-B-1.1 SGI-B-2.0 SimPL-2.0 SISSL Sleepycat SMLNJ SNIA Spencer-94 SPL-1.0 SSPL-1.0 SugarCRM-1.1.3 SWL TCL
+    TMate TORQUE-1.1 TOSL Unicode-DFS-2016 Unicode-TOU Unlicense UPL-1.0 Vim VOSTROM VSL-1.0 W3C Watcom-1.0 Wsuipa WTFPL X11 Xerox XFree86-1.1
+    xinetd Xnet xpp XSkat YPL-1.0 YPL-1.1 Zed Zend-2.0 Zimbra-1.3 Zlib zlib-acknowledgement
+""".split()
+TAGS = r"(?:spdx license identifier|(?:opensource|spdx) org licenses?|choosealicense com licenses)"
+# One license of an expression like "Apache-2.0 OR MIT".
+OPERAND = r"[a-z0-9]+(?: (?:v?[0-9]+|only|or later|clause|exception|syscall note|by|sa|nc|nd))*"
+
 
 class Rule(NamedTuple):
     label: str
@@ -102,19 +175,31 @@ def _rule(label: str, pattern: str, keywords: str) -> Rule:
 
 @lru_cache(maxsize=1)
 def signature_rules() -> tuple[Rule, ...]:
-    """All rules by falling priority: notices with a version, names with a
-    version, Creative Commons deeds, single texts, names without a version."""
+    """All rules by falling priority: names with a version, Creative Commons
+    deeds, tagged identifiers, sentences, single rules, names without a version."""
     rules = []
-    for notice, (family, name, keywords, versions), form in product(NOTICES, VERSIONED, VERSION_FORMS):
+    for family, name, short, keywords, versions in VERSIONED:
         for version in sorted(versions, key=len, reverse=True):
-            pattern = notice + form.format(name=f"(?:{name})", version=version)
+            number = version if " " in version else f"{version}(?: 0)?"
+            pattern = BESIDE.format(notice=NOTICE, name=f"{name}|{short}" if short else name, version=number)
             rules.append(_rule(f"{family}-{version.replace(' ', '.')}", pattern, keywords))
     for (label, deed), version in product(reversed(CREATIVE_COMMONS.items()), ("4 0", "3 0", "2 5", "2 0", "1 0", "")):
         short = label.replace("-", " ")
-        pattern = rf"(?:{short}|creative commons {deed})(?: international| unported| license)*" + (f" {version}" if version else "")
-        rules.append(_rule(label + (f"-{version.replace(' ', '.')}" if version else ""), pattern, f"{short}|creative commons"))
+        pattern = rf"(?:{short}|creative commons (?:{deed}|{short[3:]})|creativecommons org licenses {short[3:]})(?: international| unported| license)*"
+        rules.append(
+            _rule(
+                label + (f"-{version.replace(' ', '.')}" if version else ""), pattern + (f" {version}" if version else ""),
+                f"{short}|creative commons|creativecommons",
+            )
+        )
+    for identifier in sorted(IDENTIFIERS, key=len, reverse=True):
+        words = normal_words(identifier)[0].decode()
+        rules.append(_rule(identifier.lower(), rf"{TAGS} (?:{OPERAND} (?:or|and|with) )*({words})", "spdx|opensource org|choosealicense"))
+    rules += [_rule(label, sentence, sentence) for label, sentence in SENTENCES]
     rules += [_rule(*single) for single in SINGLE]
-    rules += [_rule(family, name, keywords) for family, name, keywords, _ in VERSIONED]
+    rules += [_rule(label, name, name) for label, name in NAMES.items()]
+    for family, name, short, keywords, _ in VERSIONED:
+        rules.append(_rule(family, rf"(?:{NOTICE})?(?:{name})" + (rf"|{NOTICE}(?:{short})" if short else ""), keywords))
     return tuple(rules)
 
 
@@ -141,7 +226,8 @@ def detect(normal: bytes) -> list[Detection]:
             if keyword not in present:
                 present[keyword] = keyword in normal
         if any(present[keyword] for keyword in rule.keywords):
-            found += [Detection(m.start(), m.end(), rule.label, number) for m in rule.pattern.finditer(normal)]
+            # Of a tagged expression a detection covers its own identifier only.
+            found += [Detection(m.start(m.lastindex or 0), m.end(), rule.label, number) for m in rule.pattern.finditer(normal)]
     found.sort(key=lambda d: (d.start, -d.end, d.rule))
     kept: list[Detection] = []
     # In this order only an earlier detection can contain a later one, and the

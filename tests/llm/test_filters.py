@@ -67,6 +67,33 @@ def test_a_license_name_hides_the_names_inside_it():
     assert labels("under the GNU Affero General Public License version 3 or") == "agpl-3"
 
 
+@pytest.mark.parametrize(
+    ("notice", "labels"),
+    [
+        ("// SPDX-License-Identifier: Apache-2.0", "apache-2.0"),
+        ("SPDX-License-Identifier: MIT", "mit"),
+        ("SPDX-License-Identifier: GPL-2.0-only", "gpl-2"),
+        ("SPDX-License-Identifier: BSD-3-Clause OR MIT\n\nReads XML or JSON", "bsd-3-clause,mit"),
+        ("SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR ISC", "gpl-2,isc"),
+        ("Released under GPLv3.", "gpl-3"),
+        ("GNU GPLv3", "gpl-3"),
+        ("licensed under the GPL", "gpl"),
+        ("LGPL-2.1", "lgpl-2.1"),
+        ("under the GNU Lesser General Public License version 2.1", "lgpl-2.1"),
+        ("the GNU Lesser General Public License", "lgpl"),
+        ("the GNU Affero General Public License, version 3", "agpl-3"),
+        ("version 2 of the GNU Library General Public License", "lgpl-2"),
+        ("https://www.apache.org/licenses/LICENSE-2.0", "apache-2.0"),
+        ("https://opensource.org/licenses/ISC", "isc"),
+        ("https://creativecommons.org/licenses/by-sa/4.0/", "cc-by-sa-4.0"),
+        ("Redistributions of source code must retain the above copyright notice", "bsd"),
+        ("Python 2.0 and PHP 3.0 served a json page", ""),
+    ],
+)
+def test_license_notices(notice, labels):
+    assert license_scan.scan_text(f"some words {notice} more words")[5] == labels
+
+
 def test_url_cascade_is_exact(spark):
     pages = [(i, f"http://{'spam' if i % 7 == 0 else 'site'}-{i % 900}.Example.net/p/{i}?q#f") for i in range(3000)]
     pages += [(9001, None), (9002, "no-scheme/x"), (9003, "https://a.ORG"), (9004, "https://b.example.org/es/x"), (9005, "ftp://x.com/de/1")]
