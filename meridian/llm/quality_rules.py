@@ -5,7 +5,7 @@ rule looks at a ratio (symbols per character, repeated words per word, ...)
 and rejects a document only if it lies far outside what documents of the same
 language and source usually show. What is usual comes from mergeable quantile
 sketches: one per (lang, source), merged into one per language and one over
-all documents, which stand in where a group is too small.
+all documents. The smaller a group, the more the wider ones count.
 """
 
 from __future__ import annotations
@@ -18,8 +18,11 @@ from meridian.llm.storage import stored
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# A group needs so many documents before its own sketch decides.
+# A group's own sketch counts in proportion to its documents, and fully from so many on.
 GROUP_DOCUMENTS = 200
+# A source's cutoff is at most so many times its language's: where much of a source is
+# junk, junk is usual there, and the rule would pass all of it.
+MOST_TIMES = 3.0
 # A cutoff lies so many interquartile ranges above the upper quartile, with a
 # least range per rule for groups in which nearly all documents are alike.
 SPREADS = 6.0
@@ -50,6 +53,9 @@ def base_failed() -> Column:
 def thresholds(measured: DataFrame) -> DataFrame:
     """Per (lang, source): the cutoff of each ratio, as column ``<ratio>_max``.
 
+    Languages differ too much for a bound of their own: if over a quarter of a
+    whole language is junk, its cutoffs are too high.
+
     One sketch is built per group with partial aggregation, so a source that
     holds a third of all rows costs its tasks one sketch each."""
     sketched = stored(
@@ -73,12 +79,16 @@ def thresholds(measured: DataFrame) -> DataFrame:
     language = cutoffs(sketched.groupBy("lang").agg(*merged), "language", ["lang"]).withColumnRenamed("lang", "_lang")
     overall = cutoffs(sketched.agg(*merged), "overall", [])
     joined = own.join(language, F.col("lang").eqNullSafe(F.col("_lang")), "left").crossJoin(overall)
-    level = lambda name: (
-        F.when(F.col("own.n") >= GROUP_DOCUMENTS, F.col(f"own.{name}"))
-        .when(F.col("language.n") >= GROUP_DOCUMENTS, F.col(f"language.{name}"))
-        .otherwise(F.col(f"overall.{name}"))
-    )
-    return joined.select("lang", "source", *(level(name).alias(f"{name}_max") for name in RATIOS))
+
+    def blend(level: str, name: str, wider: Column) -> Column:
+        weight = F.least(F.col(f"{level}.n") / GROUP_DOCUMENTS, F.lit(1.0))
+        return weight * F.col(f"{level}.{name}") + (1 - weight) * wider
+
+    def limit(name: str) -> Column:
+        usual = blend("language", name, F.col(f"overall.{name}"))
+        return F.least(blend("own", name, usual), MOST_TIMES * usual)
+
+    return joined.select("lang", "source", *(limit(name).alias(f"{name}_max") for name in RATIOS))
 
 
 def judge(documents: DataFrame) -> DataFrame:

@@ -37,6 +37,16 @@ def test_quality_counts_and_verdicts(spark):
     assert quality_rules.reject(spark.createDataFrame(rows, DOCS)).count() == 300
 
 
+@pytest.mark.parametrize("size", [20, 199, 200, 400])
+def test_a_source_full_of_symbols_is_rejected_at_any_size(spark, size):
+    rng = random.Random(6)
+    rows = [(i, prose(rng, 80), "en", "clean") for i in range(1000)]
+    junk = lambda text: " ".join(w + "##" for w in text.split())
+    rows += [(2000 + i, junk(prose(rng, 80)) if i % 10 < 3 else prose(rng, 80), "en", "mixed") for i in range(size)]
+    kept = {r["doc_id"] for r in quality_rules.judge(spark.createDataFrame(rows, DOCS)).filter("kept").collect()}
+    assert kept == {i for i, *_ in rows if i < 2000 or i % 10 >= 3}
+
+
 def test_classifier_separates_held_out_documents(spark):
     rng = random.Random(2)
     good = [(i, prose(rng, 100)) for i in range(400)]
