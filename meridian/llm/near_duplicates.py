@@ -334,6 +334,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
 def one_per_group(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` without near duplicates: of each group the
-    document with the smallest doc_id stays."""
-    first = near_duplicate_groups(documents).filter("doc_id = group_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return documents.dropDuplicates(["doc_id"]).join(first, F.col("doc_id") == F.col("_kept"), "left_semi")
+    document with the smallest doc_id stays, one without doc_id only if no other
+    has one.
+
+    Rows are told apart by number, so different texts under one doc_id are
+    documents of their own. Rows equal in doc_id and text count once."""
+    numbered = documents.dropDuplicates(["doc_id", "text"]).withColumn("_row", F.monotonically_increasing_id())
+    rows = stored(numbered, "near-duplicate-rows")
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("group_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(documents.columns)

@@ -91,15 +91,16 @@ def thresholds(measured: DataFrame) -> DataFrame:
     return joined.select("lang", "source", *(limit(name).alias(f"{name}_max") for name in RATIOS))
 
 
-def judge(documents: DataFrame) -> DataFrame:
+def judge(documents: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Counts and verdict per row of ``documents`` (doc_id, text, lang, source).
 
     Returns doc_id, the counts, ``base_failed``, ``broken_rules`` (names of
     the ratios beyond their cutoff) and ``kept``. A null or empty text has no
     words and fails the base rule; null languages and sources form groups of
-    their own; repeated rows are judged alike, each in its own row; columns
-    beyond the four are ignored; an empty table gives an empty result."""
-    counted = with_counts(documents, ["doc_id", "lang", "source"])
+    their own; repeated rows are judged alike, each in its own row; of columns
+    beyond the four those named in ``also`` come along; an empty table gives an
+    empty result."""
+    counted = with_counts(documents, list(dict.fromkeys(["doc_id", "lang", "source", *also])))
     measured = stored(counted.withColumns({name: _ratio(name) for name in RATIOS}), "quality-counts")
     # Documents that fail the base rule say nothing about what is usual.
     limits = thresholds(measured.filter(~base_failed())).select(
@@ -114,10 +115,17 @@ def judge(documents: DataFrame) -> DataFrame:
         base_failed().alias("base_failed"),
         broken.alias("broken_rules"),
         (~base_failed() & (F.size(broken) == 0)).alias("kept"),
+        *also,
     )
 
 
 def reject(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose doc_id the rules keep, unchanged."""
-    kept = judge(documents).filter("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return documents.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    """The rows of ``documents`` that the rules keep, unchanged.
+
+    Each row is judged by its own text, also without a doc_id or where another
+    row has the same one."""
+    marked = documents.withColumn("_hash", F.xxhash64("text"))
+    keys = ["doc_id", "lang", "source", "_hash"]
+    kept = judge(marked, ("lang", "source", "_hash")).filter("kept").select(*(F.col(k).alias(f"_kept_{k}") for k in keys)).distinct()
+    same = [F.col(k).eqNullSafe(F.col(f"_kept_{k}")) for k in keys]
+    return marked.join(kept, same, "left_semi").drop("_hash")

@@ -93,6 +93,14 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, second_pass_alone
     assert near_duplicates.one_per_group(docs).count() == len(set(got.values()))
 
 
+def test_no_document_is_lost_for_its_doc_id(spark):
+    rng = random.Random(10)
+    a, b, c, d = (made_up(rng, 120) for _ in range(4))
+    rows = [(3, a), (5, a + " more"), (5, b), (5, b), (None, c), (None, c + " more"), (None, b), (None, d), (7, None), (None, "")]
+    kept = near_duplicates.one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 6 and {(3, a), (5, b), (None, d), (7, None), (None, "")} < {tuple(r) for r in kept}
+
+
 def test_same_sentences_in_another_order_are_no_duplicates():
     import numpy as np
 

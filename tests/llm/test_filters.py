@@ -47,6 +47,15 @@ def test_a_source_full_of_symbols_is_rejected_at_any_size(spark, size):
     assert kept == {i for i, *_ in rows if i < 2000 or i % 10 >= 3}
 
 
+def test_rows_are_rejected_by_their_own_text(spark):
+    rng = random.Random(7)
+    rows = [(i, prose(rng, 80), "en", "a") for i in range(20)]
+    good = [(None, prose(rng, 80), "en", "a"), (5, prose(rng, 80), None, "a")]
+    bad = [(None, "short", "en", "a"), (5, "short", "en", "a"), (None, None, None, None)]
+    kept = quality_rules.reject(spark.createDataFrame([*rows, *good, *bad], DOCS)).collect()
+    assert {tuple(r) for r in kept} == {*rows, *good} and len(kept) == 22
+
+
 def test_classifier_separates_held_out_documents(spark):
     rng = random.Random(2)
     good = [(i, prose(rng, 100)) for i in range(400)]
