@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meridian.llm import (
     decontaminate,
@@ -11,7 +12,9 @@ from meridian.llm import (
     quality_classifier,
     quality_rules,
     repeated_spans,
+    token_alignment,
     url_filter,
+    whitening,
 )
 from meridian.llm.near_duplicates import near_duplicate_groups
 from meridian.sources.tables import read_table
@@ -58,3 +61,27 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents, also edited ones."""
     return decontaminate.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens line up between two tokenizers."""
+    return token_alignment.align_tokens(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first whitened components of every embedding, one row each, with the fit's figures."""
+    rows, model = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    explained = [] if model is None else model.explained.tolist()
+    error = None if model is None else whitening.identity_error(model)
+    values = F.coalesce("whitened", F.array_repeat(F.lit(None).cast("double"), min(4, len(explained))))
+    return rows.select(
+        "vec_id", F.posexplode(values).alias("position", "whitened"), F.expr("try_cast(deviation as bigint)").alias("deviation")
+    ).select(
+        "vec_id",
+        (F.col("position") + 1).alias("component"),
+        F.lit(None if model is None else model.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(explained).cast("array<double>"), "position").alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"),
+    )
