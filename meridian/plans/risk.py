@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian import schemas
-from meridian.operators import drawdown, metrics, portfolio, revalue, scenarios as scen_ops
+from meridian.operators import book, drawdown, metrics, portfolio, revalue, sampling_error, scenarios as scen_ops
 from meridian.session import fresh_dir, reliable_checkpoint
 from meridian.sources import results as results_io
 from meridian.sources.tables import read_table
@@ -304,3 +304,28 @@ def clean_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     scen_ops.path_gaps(checked).write.parquet(f"{path}/gaps")
     scen_ops.complete_steps(checked).write.parquet(f"{path}/scenarios")
     return spark.read.parquet(f"{path}/scenarios")
+
+
+def _book_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one result row per portfolio and scenario and read them back."""
+    inst, scen = _inputs(spark, data_dir)
+    path = fresh_dir(spark, "book-results")
+    book.book_results(read_table(spark, data_dir, "holdings"), inst, scen).write.parquet(path)
+    return spark.read.schema(schemas.BOOK_RESULTS).parquet(path)
+
+
+def book_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk figures of every portfolio of the book, from one run over the scenarios."""
+    inst, _ = _inputs(spark, data_dir)
+    return book.book_risk(read_table(spark, data_dir, "holdings"), inst, _book_results(spark, data_dir))
+
+
+def holding_tail_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each holding adds to its portfolio's return over the worst 5% of scenarios."""
+    inst, scen = _inputs(spark, data_dir)
+    return book.tail_contributions(read_table(spark, data_dir, "holdings"), inst, scen, _book_results(spark, data_dir))
+
+
+def risk_std_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampling error of 95% and 99% value-at-risk and expected shortfall."""
+    return sampling_error.risk_std_errors(results(spark, data_dir))

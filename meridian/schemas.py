@@ -56,6 +56,12 @@ SCENARIO_RESULTS = _schema(
     ("sharpe_ratio", DoubleType()),
 )
 
+# The same per portfolio of a book, without the figure that weights don't change.
+BOOK_RESULTS = _schema(
+    ("portfolio_id", LongType()),
+    *[(field.name, field.dataType) for field in SCENARIO_RESULTS if field.name != "avg_cross_section_vol"],
+)
+
 # Kafka record layout, as Spark's Kafka source returns it.
 ENVELOPE = _schema(
     ("key", BinaryType()),

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ("instruments", "scenarios", "shipment_topic", "tracking_updates", "tracking_state")
+TABLES = ("instruments", "holdings", "scenarios", "shipment_topic", "tracking_updates", "tracking_state")
 
 
 def duckdb_result(sql: str, data_dir: Path) -> pd.DataFrame:
