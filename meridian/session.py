@@ -36,21 +36,22 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` as Hadoop's path object, and the file system it lies in."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
     return where, where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a folder, in whichever file system it lies."""
-    where, files = _hadoop_path(spark, path)
+    where, files = hadoop_path(spark, path)
     return files.exists(where) and files.getFileStatus(where).isDirectory()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme of its file system; without one of its own it
     belongs to Spark's default file system."""
-    where, files = _hadoop_path(spark, path)
+    where, files = hadoop_path(spark, path)
     found = files.makeQualified(where).toString()
     return found.replace("file:/", "file:///", 1) if not found.startswith("file://") else found
 

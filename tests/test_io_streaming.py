@@ -146,12 +146,12 @@ def test_feed_and_state_streams(spark, scratch_dir):
         return topic.read_messages(spark, src, options={"maxFilesPerTrigger": "1"}, stream=True)
 
     q1 = jobs.stream_shipment_feed(stream(), feed)
-    q2 = jobs.stream_latest_state(stream(), st)
+    base = spark.createDataFrame([], schemas.TRACKING_STATE)
+    q2 = jobs.stream_latest_state(stream(), st, base)
     q1.awaitTermination()
     q2.awaitTermination()
     rows = jobs.read_feed(spark, feed).collect()
     assert sorted(r.status for r in rows) == ["IN_TRANSIT", "label_created"]
     assert rows[0].route == "A → B"
-    base = spark.createDataFrame([], schemas.TRACKING_STATE)
-    state = jobs.read_state(spark, st, base).collect()
+    state = jobs.read_state(spark, st).collect()
     assert len(state) == 1 and state[0].status == "Shipped" and state[0].last_offset == 3
