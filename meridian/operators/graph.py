@@ -20,6 +20,8 @@ from meridian.functions.status import ALLOWED_STATUSES
 from meridian.functions.text import DEFAULT_NAMESPACE, slug
 
 CLASSES = ("Shipment", "Order", "Carrier", "Location", "Status")
+# Triples in one part of a graph's Turtle export, at most.
+MAX_TRIPLES = 100_000
 TRIPLE_FIELDS = ("subject", "predicate", "object", "is_literal", "datatype")
 
 
@@ -162,17 +164,18 @@ def turtle_documents(latest: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFram
     )
 
 
-def turtle_parts(triples: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """Render a triple table as Turtle, one self-contained document per
-    Spark partition (each repeats the prefix declarations), so the text of a
-    large graph is never assembled in one task. The union of the parts'
-    graphs is the whole table."""
-    lines = triples.select(
-        rdf.turtle_line(
-            F.col("subject"), F.col("predicate"), F.col("object"), F.col("is_literal"), F.col("datatype")
-        ).alias("line")
-    )
-    per_part = lines.withColumn("_part", F.spark_partition_id()).groupBy("_part").agg(
+def turtle_parts(triples: DataFrame, ns: str = DEFAULT_NAMESPACE, max_triples: int = MAX_TRIPLES) -> DataFrame:
+    """Render a triple table as Turtle, in self-contained documents of at most
+    ``max_triples`` triples (each repeats the prefix declarations). The union of
+    the parts' graphs is the whole table.
+
+    Rows are numbered within their Spark partition and dealt into parts by number. They
+    are sorted first, so that a task that runs again numbers them alike."""
+    line = rdf.turtle_line(F.col("subject"), F.col("predicate"), F.col("object"), F.col("is_literal"), F.col("datatype"))
+    lines = triples.select(line.alias("line")).sortWithinPartitions("line").withColumn("_id", F.monotonically_increasing_id())
+    # An id is the partition's number above 33 bits that count its rows.
+    place = F.struct(F.shiftright("_id", 33), F.floor(F.col("_id").bitwiseAND((1 << 33) - 1) / max_triples))
+    per_part = lines.groupBy(place.alias("_part")).agg(
         F.count(F.lit(1)).alias("n_triples"),
         F.array_join(F.array_sort(F.collect_list("line")), "\n").alias("_body"),
     )

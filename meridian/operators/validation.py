@@ -93,10 +93,16 @@ def mint_iris(accepted_messages: DataFrame, namespace: str = DEFAULT_NAMESPACE)
 ROUTE_ARROW = " → "
 
 
-def shipment_feed(checked_messages: DataFrame) -> DataFrame:
-    """Tracking view of every message that decodes to an object: position,
-    shipment, raw status, carrier and ``origin -> destination``."""
-    return checked_messages.where(F.col("decode_error").isNull()).select(
+def tracking_view(checked_messages: DataFrame) -> DataFrame:
+    """Position, shipment, raw status, carrier and ``origin -> destination`` of every
+    message, and whether it decodes to an object (``decoded``)."""
+    return checked_messages.select(
         "partition", "offset", "shipment_id", "status", "carrier",
         F.concat(F.col("origin"), F.lit(ROUTE_ARROW), F.col("destination")).alias("route"),
+        F.col("decode_error").isNull().alias("decoded"),
     )
+
+
+def shipment_feed(checked_messages: DataFrame) -> DataFrame:
+    """The tracking view of every message that decodes to an object."""
+    return tracking_view(checked_messages).where("decoded").drop("decoded")

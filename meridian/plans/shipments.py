@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meridian import schemas
 from meridian.functions import rdf
 from meridian.functions.text import DEFAULT_NAMESPACE
-from meridian.operators import graph, latest as latest_ops, messages, punctuality, state as state_ops, validation
+from meridian.operators import graph, latest as latest_ops, messages, punctuality, state as state_ops, turtle_reader, validation
 from meridian.session import fresh_dir
 from meridian.sources import topic, turtle
 from meridian.sources.tables import read_table
@@ -115,7 +115,7 @@ def write_messages(spark: SparkSession, data_dir: str, key_by_id: bool = False)
     (partition, offset) once, and read the published records back."""
     path = fresh_dir(spark, "shipments_out")
     out = topic.keyed_messages(_topic(spark, data_dir), "shipments_out", key_by_id)
-    topic.write_messages(out, path=path)
+    topic.write_messages(out, path=path, by_key=key_by_id)
     return topic.read_published(spark, path)
 
 
@@ -178,16 +178,25 @@ def turtle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.turtle_documents(_latest(spark, data_dir), NS).select("doc_key", "n_triples", "turtle")
 
 
-def merged_turtle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the merged graph as Turtle to a folder, one self-contained part
-    per Spark partition, and return the parts read back: (n_triples,
-    turtle) per part. The union of the parts is the merged graph."""
-    parts = graph.turtle_parts(graph.merged_graph(_latest(spark, data_dir), NS), NS)
+def merged_turtle(spark: SparkSession, data_dir: str, max_triples: int = graph.MAX_TRIPLES) -> DataFrame:
+    """Write the merged graph as Turtle to a folder, in self-contained parts of at most
+    ``max_triples`` triples, and return the parts read back."""
+    parts = graph.turtle_parts(graph.merged_graph(_latest(spark, data_dir), NS), NS, max_triples)
     path = fresh_dir(spark, "merged-turtle")
     parts.write.parquet(path)
     return spark.read.parquet(path)
 
 
+def load_turtle_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder of per-shipment Turtle files into one table. Files that can't be
+    read or lack a value are listed, with the reason, in the shared folder."""
+    loaded = fresh_dir(spark, "turtle-archive-loaded")
+    turtle_reader.load_archive(turtle.read_turtle_files(spark, folder)).write.parquet(f"{loaded}/files")
+    files = spark.read.parquet(f"{loaded}/files")
+    files.filter("reason is not null").select("file_name", "reason").write.parquet(f"{loaded}/unreadable")
+    return files.filter("reason is null").drop("file_name", "reason")
+
+
 def write_turtle(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = graph.turtle_documents(_latest(spark, data_dir), NS)
     path = fresh_dir(spark, "turtle")
