@@ -179,7 +179,7 @@ def _leaks(texts: DataFrame, items: Items) -> DataFrame:
                 low = max(int(edges[key[0]]), int(expected[k]) - margin)
                 high = min(int(edges[key[0] + 1]), int(expected[k]) + size + 2 * margin)
                 score, first, last = align(items.words[items.edges[key[1]] : items.edges[key[1] + 1]], words[low:high])
-                if score >= LEAST_SCORE and score * size >= min(LEAST_WORDS, size) and score > best.get(key, (0,))[0]:
+                if score >= LEAST_SCORE and score * size >= LEAST_WORDS and score > best.get(key, (0,))[0]:
                     best[key] = score, first + low - int(edges[key[0]]), last + low - int(edges[key[0]])
             keys = list(best)
             yield pa.RecordBatch.from_arrays(
@@ -202,8 +202,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     of the document's words it covers.
 
     ``documents`` has doc_id and text, ``benchmark`` item_id and text. Null or
-    empty texts match nothing, nor do items of fewer than three words or null
-    item_ids. Repeated rows give repeated results; of several places in a
+    empty texts match nothing, nor do items with a null item_id or fewer than
+    ``LEAST_WORDS`` words: so few words stand in ordinary texts too. Repeated rows give repeated results; of several places in a
     document the best counts. Other columns are ignored."""
     texts = documents.select("doc_id", "text")
     found = [stored(_leaks(texts, items), "benchmark-leaks") for items in _item_blocks(benchmark)]

@@ -152,8 +152,14 @@ IDENTIFIERS = """
     xinetd Xnet xpp XSkat YPL-1.0 YPL-1.1 Zed Zend-2.0 Zimbra-1.3 Zlib zlib-acknowledgement
 """.split()
 TAGS = r"(?:spdx license identifier|(?:opensource|spdx) org licenses?|choosealicense com licenses)"
-# One license of an expression like "Apache-2.0 OR MIT".
-OPERAND = r"[a-z0-9]+(?: (?:v?[0-9]+|only|or later|clause|exception|syscall note|by|sa|nc|nd))*"
+# What may follow a license's name in an expression like "GPL-2.0 or later OR MIT".
+SUFFIX = re.compile(rb"(?: (?:v?[0-9]+|only|or later|clause|exception|syscall note|by|sa|nc|nd)(?![^ ]))*+")
+CONNECTOR = re.compile(rb" (?:or|and|with) ")
+WORD = re.compile(rb"[^ ]+")
+
+
+# Stands for the rule whose detections are labelled by the identifiers after a tag.
+TAGGED = "tagged"
 
 
 class Rule(NamedTuple):
@@ -173,6 +179,31 @@ def _rule(label: str, pattern: str, keywords: str) -> Rule:
     return Rule(label, re.compile(rf"(?<![^ ])(?:{pattern})(?![^ ])".encode()), tuple(k.encode() for k in keywords.split("|")))
 
 
+@lru_cache(maxsize=1)
+def _identifiers() -> tuple[dict[bytes, str], int]:
+    """Label of each identifier by its normalized words, and the most words one has."""
+    found = {normal_words(identifier)[0]: identifier.lower() for identifier in IDENTIFIERS}
+    return found, max(words.count(b" ") for words in found) + 1
+
+
+def _tagged(normal: bytes, at: int, rule: int) -> Iterator[Detection]:
+    """Identifiers of the license expression that starts at ``at``, read once from left
+    to right; of several that start alike the longest."""
+    known, most = _identifiers()
+    while word := WORD.match(normal, at):
+        ends, end = [], at
+        while len(ends) < most and end >= 0:
+            end = normal.find(b" ", end + 1)
+            ends.append(end if end >= 0 else len(normal))
+        stop = next((e for e in reversed(ends) if normal[at:e] in known), None)
+        if stop is not None:
+            yield Detection(at, stop, known[normal[at:stop]], rule)
+        connector = CONNECTOR.match(normal, SUFFIX.match(normal, max(stop or 0, word.end())).end())
+        if not connector:
+            return
+        at = connector.end()
+
+
 @lru_cache(maxsize=1)
 def signature_rules() -> tuple[Rule, ...]:
     """All rules by falling priority: names with a version, Creative Commons
@@ -192,9 +223,7 @@ def signature_rules() -> tuple[Rule, ...]:
                 f"{short}|creative commons|creativecommons",
             )
         )
-    for identifier in sorted(IDENTIFIERS, key=len, reverse=True):
-        words = normal_words(identifier)[0].decode()
-        rules.append(_rule(identifier.lower(), rf"{TAGS} (?:{OPERAND} (?:or|and|with) )*({words})", "spdx|opensource org|choosealicense"))
+    rules.append(_rule(TAGGED, f"{TAGS} ", "spdx|opensource org|choosealicense")._replace(pattern=re.compile(rf"(?<![^ ]){TAGS} ".encode())))
     rules += [_rule(label, sentence, sentence) for label, sentence in SENTENCES]
     rules += [_rule(*single) for single in SINGLE]
     rules += [_rule(label, name, name) for label, name in NAMES.items()]
@@ -225,9 +254,10 @@ def detect(normal: bytes) -> list[Detection]:
         for keyword in rule.keywords:
             if keyword not in present:
                 present[keyword] = keyword in normal
-        if any(present[keyword] for keyword in rule.keywords):
-            # Of a tagged expression a detection covers its own identifier only.
-            found += [Detection(m.start(m.lastindex or 0), m.end(), rule.label, number) for m in rule.pattern.finditer(normal)]
+        if not any(present[keyword] for keyword in rule.keywords):
+            continue
+        for m in rule.pattern.finditer(normal):
+            found += _tagged(normal, m.end(), number) if rule.label == TAGGED else [Detection(*m.span(), rule.label, number)]
     found.sort(key=lambda d: (d.start, -d.end, d.rule))
     kept: list[Detection] = []
     # In this order only an earlier detection can contain a later one, and the

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from meridian.llm.row_ids import free_name
 from meridian.llm.storage import stored
 
 MAX_COPIES = 3
@@ -175,7 +176,9 @@ def mix_sources(
 
 
 def mixed_corpus(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents``, each as often as the mix takes it."""
+    """The rows of ``documents``, each as often as the mix takes it, numbered from 1 in
+    a new column ``copy`` (with underscores behind it if there is such a column)."""
+    number = free_name("copy", documents.columns)
     copies = mix_sources(documents).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    repeated = documents.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))).filter("_copies > 0")
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).drop("_id", "_copies")
+    repeated = documents.join(copies, documents["doc_id"].eqNullSafe(copies["_id"])).filter(copies["_copies"] > 0)
+    return repeated.withColumn(number, F.explode(F.sequence(F.lit(1), copies["_copies"].cast("int")))).select(*documents.columns, number)

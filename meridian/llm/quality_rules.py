@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meridian.llm.statistics import with_counts
+from meridian.llm.row_ids import free_name
 from meridian.llm.storage import stored
 
 MIN_WORDS = 50
@@ -124,8 +125,9 @@ def reject(documents: DataFrame) -> DataFrame:
 
     Each row is judged by its own text, also without a doc_id or where another
     row has the same one."""
-    marked = documents.withColumn("_hash", F.xxhash64("text"))
-    keys = ["doc_id", "lang", "source", "_hash"]
-    kept = judge(marked, ("lang", "source", "_hash")).filter("kept").select(*(F.col(k).alias(f"_kept_{k}") for k in keys)).distinct()
-    same = [F.col(k).eqNullSafe(F.col(f"_kept_{k}")) for k in keys]
-    return marked.join(kept, same, "left_semi").drop("_hash")
+    mark = free_name("_hash", documents.columns)
+    marked = documents.withColumn(mark, F.xxhash64("text"))
+    keys = ["doc_id", "lang", "source", mark]
+    kept = judge(marked, ("lang", "source", mark)).filter("kept").select(*(F.col(k).alias(f"_kept_{k}") for k in keys)).distinct()
+    same = [marked[k].eqNullSafe(kept[f"_kept_{k}"]) for k in keys]
+    return marked.join(kept, same, "left_semi").drop(mark)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,7 +77,7 @@ def test_license_scan():
     assert labels == "apache,apache-2.0,cc-by,mit" and 0.5 < score <= 1
     assert [s["label"] for s in spans] == ["apache-2.0", "cc-by", "cc-by", "mit"]
     assert license_scan.scan_text(None)[:6] == (0, 0, None, None, "", "")
-    assert len(license_scan.signature_rules()) > 300
+    assert len(license_scan.signature_rules()) + len(license_scan.IDENTIFIERS) > 400
 
 
 def test_a_license_name_hides_the_names_inside_it():
@@ -174,3 +175,22 @@ def test_mix_meets_targets(spark):
 @pytest.mark.parametrize("operator", [quality_rules.judge, license_scan.scan_licenses, mixing.mix_sources, mixing.mixed_corpus])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], DOCS)).count() == 0
+
+
+@pytest.mark.parametrize("text, labels", [
+    ("SPDX-License-Identifier: (ISC OR BSD-3-Clause-Clear) AND Zlib", {"isc", "bsd-3-clause-clear", "zlib"}),
+    ("SPDX-License-Identifier: foo-1.2 or later OR Ruby. with curl", {"ruby", "curl"}),
+    ("SPDX-License-Identifier: foo. Ruby", set()),
+    ("Ruby and curl", set()),
+])
+def test_tagged_license_expressions(text, labels):
+    normal, _ = license_scan.normal_words(text)
+    assert {d.label for d in license_scan.detect(normal)} == labels
+
+
+def test_long_license_expressions_take_linear_time():
+    # Made up to have very many readings: "or later" as a suffix, or "or" and a name.
+    began = time.monotonic()
+    for text in ("SPDX-License-Identifier: foo" + " or later" * 10_000, "SPDX-License-Identifier: MIT or " * 10_000):
+        license_scan.scan_text(text)
+    assert time.monotonic() - began < 2
