@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes the documents that the one before has kept and decides on them
-for good; ``run`` writes what a stage returns before the next one reads it.
+for good; ``run`` writes what a stage returns before the next one reads it. Documents
+without a doc_id, or with one that another document has too, are judged by themselves.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm import decontaminate, mixing, near_duplicates, quality_rules, repeated_spans
+from meridian.llm.row_ids import by_row
 from meridian.llm.storage import stored
 from meridian.sources.tables import read_table
 
@@ -26,17 +28,18 @@ def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take passages out that an earlier document has too."""
-    return repeated_spans.without_repeated_spans(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return by_row(docs, repeated_spans.without_repeated_spans).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return decontaminate.without_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    items = read_table(spark, data_dir, "benchmark")
+    return by_row(docs, lambda rows: decontaminate.without_leaks(rows, items))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat and leave out documents so that sources meet their weights."""
-    return mixing.mixed_corpus(docs)
+    return by_row(docs, mixing.mixed_corpus)
 
 
 STAGES = [
