@@ -88,8 +88,8 @@ def _multipliers(cells: DataFrame, sizes: np.ndarray, targets: np.ndarray) -> np
         high[k] = np.where(miss > 0, found[k], high[k])
         low[k] = np.where(miss <= 0, found[k], low[k])
         step = found[k] - miss / np.maximum(sums["slope"].to_numpy(), 1e-300)
-        found[k] = np.where((step > low[k]) & (step < high[k]), step, (low[k] + high[k]) / 2)
         done = (np.abs(miss) <= TOLERANCE * targets[k]) | (high[k] - low[k] < 1e-12)
+        found[k] = np.where(done, found[k], np.where((step > low[k]) & (step < high[k]), step, (low[k] + high[k]) / 2))
         open_[k[done]] = False
     return found
 
