@@ -143,6 +143,22 @@ def merged_graph(latest: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
     return shipment_graph(latest, ns).drop("doc_key").distinct()
 
 
+def graph_changes(old: DataFrame, new: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """What to ``remove`` from and ``add`` to the merged graph of the shipments ``old`` to
+    get that of ``new``, one row per triple. Triples that need a null value are left out.
+
+    Both sides are added up in one aggregation, so a triple that other shipments still
+    have stays, and the whole graphs are never compared row by row."""
+    sides = shipment_graph(old, ns).withColumn("_new", F.lit(False)).unionByName(
+        shipment_graph(new, ns).withColumn("_new", F.lit(True))
+    )
+    present = sides.filter("subject IS NOT NULL AND object IS NOT NULL").groupBy(*TRIPLE_FIELDS).agg(
+        F.bool_or("_new").alias("_after"), F.bool_or(~F.col("_new")).alias("_before")
+    )
+    change = F.when(F.col("_after"), "add").otherwise("remove").alias("change")
+    return present.filter("_after <> _before").select(change, *TRIPLE_FIELDS)
+
+
 def _lines(triples: Column) -> Column:
     return F.array_sort(
         F.transform(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meridian import schemas
 from meridian.functions import rdf
 from meridian.functions.text import DEFAULT_NAMESPACE
-from meridian.operators import graph, latest as latest_ops, messages, punctuality, state as state_ops, turtle_reader, validation
+from meridian.operators import graph, history, latest as latest_ops, messages, punctuality, state as state_ops, turtle_reader, validation
 from meridian.session import fresh_dir
 from meridian.sources import topic, turtle
 from meridian.sources.tables import read_table
@@ -144,6 +144,14 @@ def upsert_tracking_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.TRACKING_STATE).parquet(path)
 
 
+def shipment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history table: every state of every shipment and when it held."""
+    path = fresh_dir(spark, "shipment-history")
+    accepted = validation.accepted(_checked(spark, data_dir))
+    history.shipment_history(accepted).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- graph ----
 
 def ontology_triples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +182,15 @@ def merged_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.merged_graph(_latest(spark, data_dir), NS)
 
 
+def graph_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write what brings a loaded copy of the state snapshot's graph up to date with the
+    topic: the triples to remove and to add."""
+    snapshot = read_table(spark, data_dir, "tracking_state", schemas.TRACKING_STATE)
+    path = fresh_dir(spark, "graph-changes")
+    graph.graph_changes(snapshot, upsert_tracking_state(spark, data_dir), NS).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def turtle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.turtle_documents(_latest(spark, data_dir), NS).select("doc_key", "n_triples", "turtle")
 
