@@ -8,7 +8,6 @@ import random
 import time
 
 import pytest
-from pyspark.sql import functions as F
 
 from meridian.llm import chat_format, license_scan, mixing, quality_classifier, quality_rules, revisits, url_filter
 
