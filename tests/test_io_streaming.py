@@ -6,7 +6,6 @@ import json
 import os
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import functions as F
 
 from meridian import schemas
 from meridian.operators import graph, latest, validation
