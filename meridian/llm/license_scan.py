@@ -15,6 +15,7 @@ from functools import lru_cache
 from itertools import product
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -285,7 +286,8 @@ def scan_text(text: str | None) -> tuple:
         if d.end > start:
             covered += len(normal[start : d.end].split())
             reach = d.end
-    word = lambda at: normal.count(b" ", 0, at)
+    spaces = np.flatnonzero(np.frombuffer(normal, np.uint8) == 32) if places or detections else None
+    word = lambda at: int(np.searchsorted(spaces, at))
     labels = sorted(base | {d.label for d in detections})
     spans = [{"label": d.label, "first_word": word(d.start), "last_word": word(d.end)} for d in detections]
     return (

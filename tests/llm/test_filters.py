@@ -189,6 +189,7 @@ def test_tagged_license_expressions(text, labels):
 
 def test_long_license_expressions_take_linear_time():
     # Made up to have very many readings: "or later" as a suffix, or "or" and a name.
+    license_scan.signature_rules()  # compiled once, before the clock starts
     began = time.monotonic()
     for text in ("SPDX-License-Identifier: foo" + " or later" * 10_000, "SPDX-License-Identifier: MIT or " * 10_000):
         license_scan.scan_text(text)
