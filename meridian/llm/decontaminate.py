@@ -1,20 +1,22 @@
 """Find passages of benchmark items in training texts, also edited ones.
 
 Of an item's word triples those that the corpus hardly uses serve as seeds, one
-in every few words. Where a document has a seed, the item is aligned with the
-words around it (Smith-Waterman), and the score tells how much of the item is
-there, with words replaced, added or left out.
+in every few words. The seeds join the corpus's triples to the items; around each
+match a passage is cut from the document and aligned with the item
+(Smith-Waterman). The score tells how much of the item is there, with words
+replaced, added or left out.
+
+The documents are read three times, whatever the size of the benchmark: to count
+the items' triples, to find the seeds, and to cut the passages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meridian.llm import blocks
@@ -27,8 +29,11 @@ STRIDE = 3
 # Part of an item's words that must be aligned, less replaced and added ones.
 LEAST_SCORE = 0.5
 LEAST_WORDS = 8
-# Benchmarks go to the tasks in blocks of so many words (about 16 MB).
-BLOCK_WORDS = 1_000_000
+# Bits of the filter that keeps other triples of the corpus out of the joins
+# (8 MB, however large the benchmark).
+FILTER_BITS = 1 << 26
+# Passages sent on at a time.
+PASSAGES = 1000
 
 # A-Z become lower case, ASCII punctuation separates words.
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -44,81 +49,90 @@ def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def triples(words: np.ndarray) -> np.ndarray:
-    return blocks.mix(blocks.grams(blocks.prefix_hashes(words), SEED_WORDS))
-
-
-@dataclass
-class Items:
-    """A block of benchmark items: ids, word hashes and where each begins."""
-
-    ids: list
-    words: np.ndarray
-    edges: np.ndarray
-
-    def places(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every triple inside an item: hash, item number, word in the item."""
-        item = np.repeat(np.arange(len(self.ids)), np.diff(self.edges))
-        at = np.flatnonzero(np.arange(len(self.words)) + SEED_WORDS <= self.edges[item + 1])
-        return triples(self.words)[at] if len(at) else np.zeros(0, np.uint64), item[at], at - self.edges[item[at]]
-
-
-def _item_blocks(benchmark: DataFrame) -> Iterator[Items]:
-    ids, texts, size = [], [], 0
-
-    def block() -> Items:
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
-        _, data, offsets = next(blocks.text_blocks(iter([batch]), whole=True))
-        return Items(list(ids), *plain_words(data, offsets))
-
-    for row in benchmark.filter("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").toLocalIterator():
-        ids.append(row["item_id"])
-        texts.append(row["text"])
-        size += row["text"].count(" ") + 1
-        if size >= BLOCK_WORDS:
-            yield block()
-            ids, texts, size = [], [], 0
-    if ids:
-        yield block()
-
-
-def _lookup(known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Index in sorted ``known`` of each value, -1 if it isn't there."""
-    low = known & np.uint64(0xFFFFF)
-    seen = np.zeros(1 << 20, bool)
-    seen[low] = True
-    out = np.full(len(values), -1)
-    maybe = np.flatnonzero(seen[values & np.uint64(0xFFFFF)])
-    at = np.minimum(np.searchsorted(known, values[maybe]), len(known) - 1)
-    out[maybe] = np.where(known[at] == values[maybe], at, -1)
+    return blocks.mix(blocks.grams(blocks.prefix_hashes(words), SEED_WORDS)).view(np.int64)
+
+
+def _lists(values: np.ndarray, edges: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(values.view(np.int64)))
+
+
+def benchmark_items(benchmark: DataFrame) -> DataFrame:
+    """The items long enough to be told from ordinary phrases: item (a number of
+    its own), item_id, words and triples (hashes)."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in blocks.text_blocks(batches):
+            words, edges = plain_words(data, offsets)
+            # The last places, where no triple fits any more, are cut off below.
+            padded = np.zeros(len(words), np.int64)
+            found = triples(words)
+            padded[: len(found)] = found
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0), _lists(words, edges), _lists(padded, edges)], names=["item_id", "words", "triples"]
+            )
+
+    texts = benchmark.filter("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
+    items = texts.mapInArrow(read, "item_id long, words array<long>, triples array<long>").filter(F.size("words") >= LEAST_WORDS)
+    return stored(
+        items.select(
+            F.monotonically_increasing_id().alias("item"), "item_id", "words",
+            F.expr(f"slice(triples, 1, size(triples) - {SEED_WORDS - 1})").alias("triples"),
+        ),
+        "benchmark-items",
+    )
+
+
+def _filter_of(hashes: DataFrame) -> np.ndarray:
+    """``FILTER_BITS`` bits, set for each value of the column ``triple``."""
+    place = F.col("triple").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
+    parts = hashes.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    out = np.zeros(FILTER_BITS >> 3, np.uint8)
+    for part, bits in parts.toLocalIterator():
+        out[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
     return out
 
 
-def corpus_counts(texts: DataFrame, known: np.ndarray) -> np.ndarray:
-    """How often the corpus has each of the triples ``known``."""
+def _matches(
+    batches: Iterator[pa.RecordBatch], known: np.ndarray
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Triples that pass the filter ``known``: the rows they are from, and of each
+    its row, its first word's number in the text and its hash."""
+    for rows, data, offsets in blocks.text_blocks(batches):
+        words, edges = plain_words(data, offsets)
+        found = triples(words)
+        place = found & (FILTER_BITS - 1)
+        hit = np.flatnonzero(known[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+        row = np.searchsorted(edges, hit, "right") - 1
+        # A triple doesn't reach into the next text.
+        inside = hit + SEED_WORDS <= edges[row + 1]
+        hit, row = hit[inside], row[inside]
+        yield rows, row, hit - edges[row], found[hit]
+
+
+def corpus_counts(texts: DataFrame, known: np.ndarray) -> DataFrame:
+    """How often the corpus has each triple that passes the filter: triple, n."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(known), np.int64)
-        for _, data, offsets in blocks.text_blocks(batches):
-            found = _lookup(known, triples(plain_words(data, offsets)[0]))
-            total += np.bincount(found[found >= 0], minlength=len(known))
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["triple", "n"])
-
-    counts = np.zeros(len(known), np.int64)
-    for triple, n in texts.mapInArrow(count, "triple long, n long").groupBy("triple").agg(F.sum("n")).toLocalIterator():
-        counts[triple] = n
-    return counts
-
-
-def rare_seeds(counts: np.ndarray, item: np.ndarray) -> np.ndarray:
-    """The places, in item order, whose triple is the rarest of a stretch of
-    ``STRIDE``."""
-    chosen = np.zeros(len(counts), bool)
-    edges = np.flatnonzero(np.r_[True, item[1:] != item[:-1], True])
-    for low, high in zip(edges[:-1], edges[1:]):
-        for k in range(low, max(high - STRIDE, low) + 1):
-            chosen[k + int(np.argmin(counts[k : min(k + STRIDE, high)]))] = True
-    return chosen
+        for _, _, _, found in _matches(batches, known):
+            yield pa.RecordBatch.from_arrays([pa.array(a) for a in np.unique(found, return_counts=True)], names=["triple", "n"])
+
+    return texts.select("text").mapInArrow(count, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n"))
+
+
+def rare_seeds(items: DataFrame, counts: DataFrame) -> DataFrame:
+    """The places of items whose triple is the rarest of a stretch of ``STRIDE``:
+    item, at (word in the item), triple."""
+    stretch = Window.partitionBy("item").orderBy("at").rowsBetween(0, STRIDE - 1)
+    places = items.select("item", F.posexplode("triples").alias("at", "triple")).join(counts, "triple", "left")
+    return (
+        places.select(
+            "item", "at", F.count(F.lit(1)).over(stretch).alias("size"),
+            F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "at", "triple")).over(stretch).alias("seed"),
+        )
+        .filter((F.col("size") == STRIDE) | (F.col("at") == 0))
+        .select("item", "seed.at", "seed.triple")
+        .distinct()
+    )
 
 
 def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int, int]:
@@ -144,56 +158,68 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int, int]:
     return best / max(len(item), 1), first, last
 
 
-def _leaks(texts: DataFrame, items: Items) -> DataFrame:
-    hashes, item, at = items.places()
-    known, number = np.unique(hashes, return_inverse=True)
-    if not len(known):
-        return texts.sparkSession.createDataFrame([], _LEAK)
-    chosen = rare_seeds(corpus_counts(texts, known)[number], item)
-    order = np.argsort(number[chosen], kind="stable")
-    seed, item, at = number[chosen][order], item[chosen][order], at[chosen][order]
-    seeds, begin, times = np.unique(seed, return_index=True, return_counts=True)
-    seeds = known[seeds]
+def _places(texts: DataFrame, items: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Where items may stand in documents: one row per text with its places, each
+    an item and the first and last word to align it with."""
+    known = _filter_of(seeds)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in blocks.text_blocks(batches):
-            words, edges = plain_words(data, offsets)
-            found = _lookup(seeds, triples(words))
-            hit = np.flatnonzero(found >= 0)
-            # One line per place of the seed in an item.
-            n = times[found[hit]]
-            line = np.repeat(begin[found[hit]] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            text = np.repeat(np.searchsorted(edges, hit, "right") - 1, n)
-            # Where the item would begin if nothing was added or left out.
-            expected = np.repeat(hit, n) - at[line]
-            best: dict[tuple[int, int], tuple[float, int, int]] = {}
-            done: dict[tuple[int, int], int] = {}
-            for k in np.lexsort((expected, item[line], text)):
-                key = int(text[k]), int(item[line[k]])
-                size = int(items.edges[key[1] + 1] - items.edges[key[1]])
-                margin = size // 4 + 4
-                if key in done and expected[k] <= done[key]:
-                    continue
-                # Seeds a little further on belong to the same alignment.
-                done[key] = int(expected[k]) + margin // 2
-                low = max(int(edges[key[0]]), int(expected[k]) - margin)
-                high = min(int(edges[key[0] + 1]), int(expected[k]) + size + 2 * margin)
-                score, first, last = align(items.words[items.edges[key[1]] : items.edges[key[1] + 1]], words[low:high])
-                if score >= LEAST_SCORE and score * size >= LEAST_WORDS and score > best.get(key, (0,))[0]:
-                    best[key] = score, first + low - int(edges[key[0]]), last + low - int(edges[key[0]])
-            keys = list(best)
+        for rows, row, word, found in _matches(batches, known):
+            row = pa.array(row)
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0).take(row), rows.column(1).take(row), pa.array(word), pa.array(found)],
+                names=["doc_id", "text_hash", "word", "triple"],
+            )
+
+    hits = texts.select("doc_id", "text_hash", "text").mapInArrow(search, "doc_id long, text_hash long, word long, triple long")
+    sizes = items.select("item", F.size("words").alias("size"))
+    margin = F.floor(F.col("size") / 4) + 4
+    # Seeds whose items would begin at about the same word share a passage.
+    step = F.floor(margin / 2)
+    low = F.floor((F.col("word") - F.col("at")) / step) * step - margin
+    return (
+        hits.join(seeds.join(sizes, "item"), "triple")
+        .select("doc_id", "text_hash", "item", low.alias("low"), (low + step + F.col("size") + 3 * margin).alias("high"))
+        .distinct()
+        .groupBy("doc_id", "text_hash")
+        .agg(F.collect_list(F.struct("item", "low", "high")).alias("places"))
+    )
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, data, offsets in blocks.text_blocks(batches):
+        words, edges = plain_words(data, offsets)
+        places = rows.column(rows.schema.get_field_index("places"))
+        row = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy(zero_copy_only=False))
+        item, low, high = (column.to_numpy() for column in places.flatten().flatten())
+        low = np.maximum(low, 0)
+        start, end = low + edges[row], np.minimum(high + edges[row], edges[row + 1])
+        for at in range(0, len(row), PASSAGES):
+            some = slice(at, at + PASSAGES)
+            cut = [words[a:b] for a, b in zip(start[some], end[some])]
+            taken = pa.array(row[some])
             yield pa.RecordBatch.from_arrays(
                 [
-                    rows.column(0).take(pa.array([t for t, _ in keys], pa.int64())), pa.array([items.ids[i] for _, i in keys], pa.int64()),
-                    *(pa.array([best[k][c] for k in keys], kind) for c, kind in enumerate((pa.float64(), pa.int64(), pa.int64()))),
+                    rows.column(0).take(taken), rows.column(1).take(taken), pa.array(item[some]), pa.array(low[some]),
+                    _lists(np.concatenate(cut), np.cumsum([0, *map(len, cut)])),
                 ],
-                names=["doc_id", "item_id", "score", "first_word", "last_word"],
+                names=["doc_id", "text_hash", "item", "low", "passage"],
             )
 
-    return texts.mapInArrow(search, _LEAK)
-
 
-_LEAK = "doc_id long, item_id long, score double, first_word long, last_word long"
+def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        kept, found = [], []
+        for k, (low, passage, words) in enumerate(zip(*(rows.column(name) for name in ("low", "passage", "words")))):
+            score, first, last = align(words.values.to_numpy(), passage.values.to_numpy())
+            if score >= LEAST_SCORE and score * len(words) >= LEAST_WORDS:
+                kept.append(k)
+                found.append((score, first + low.as_py(), last + low.as_py()))
+        scores = [pa.array([f[c] for f in found], kind) for c, kind in enumerate((pa.float64(), pa.int64(), pa.int64()))]
+        yield pa.RecordBatch.from_arrays(
+            [*(rows.column(name).take(pa.array(kept, pa.int64())) for name in ("doc_id", "text_hash", "item", "item_id")), *scores],
+            names=["doc_id", "text_hash", "item", "item_id", "score", "first_word", "last_word"],
+        )
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -203,11 +229,28 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``documents`` has doc_id and text, ``benchmark`` item_id and text. Null or
     empty texts match nothing, nor do items with a null item_id or fewer than
-    ``LEAST_WORDS`` words: so few words stand in ordinary texts too. Repeated rows give repeated results; of several places in a
-    document the best counts. Other columns are ignored."""
-    texts = documents.select("doc_id", "text")
-    found = [stored(_leaks(texts, items), "benchmark-leaks") for items in _item_blocks(benchmark)]
-    return reduce(DataFrame.unionByName, found) if found else documents.sparkSession.createDataFrame([], _LEAK)
+    ``LEAST_WORDS`` words: so few words stand in ordinary texts too. Rows that are
+    repeated in either table count once, while texts that share a doc_id, or items
+    that share an item_id, each have results of their own. Of several places in a
+    document the best counts, of equally good ones the first. Other columns are
+    ignored."""
+    texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").filter("text <> ''")
+    items = benchmark_items(benchmark)
+    counts = corpus_counts(texts, _filter_of(items.select(F.explode("triples").alias("triple"))))
+    seeds = stored(rare_seeds(items, counts), "benchmark-seeds")
+    places = stored(_places(texts, items, seeds), "benchmark-places")
+    same_text = texts["doc_id"].eqNullSafe(places["doc_id"]) & (texts["text_hash"] == places["text_hash"])
+    passages = texts.join(places, same_text).select(texts["doc_id"], texts["text_hash"], "text", "places")
+    passages = passages.mapInArrow(_passages, "doc_id long, text_hash long, item long, low long, passage array<long>")
+    scored = passages.join(items.select("item", "item_id", "words"), "item").mapInArrow(
+        _aligned, "doc_id long, text_hash long, item long, item_id long, score double, first_word long, last_word long"
+    )
+    best = F.max(F.struct("score", (-F.col("first_word")).alias("before"), "last_word")).alias("best")
+    return (
+        scored.groupBy("doc_id", "text_hash", "item", "item_id")
+        .agg(best)
+        .select("doc_id", "item_id", "best.score", (-F.col("best.before")).alias("first_word"), "best.last_word")
+    )
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

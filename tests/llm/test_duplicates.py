@@ -165,6 +165,48 @@ def test_benchmark_leaks(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == planted
 
 
+def aligned_by_brute_force(item: list[str], text: list[str]) -> int:
+    """Smith-Waterman score, cell by cell."""
+    before, best = [0] * (len(text) + 1), 0
+    for word in item:
+        now = [0]
+        for k, other in enumerate(text):
+            now.append(max(0, before[k] + (1 if word == other else -1), before[k + 1] - 1, now[k] - 1))
+        before, best = now, max(best, *now)
+    return best
+
+
+def test_leaks_equal_alignment_of_every_pair(spark):
+    rng = random.Random(12)
+    items = [(i, made_up(rng, rng.randint(9, 50))) for i in range(12)]
+    docs = []
+    for i in range(48):
+        said = items[i % 12][1]
+        # Made-up leaks: from a copy to one with a tenth of its words replaced, some in the middle of long texts.
+        part = edited(rng, said, i // 12 * len(said.split()) // 30)
+        docs.append((i, " ".join([made_up(rng, rng.choice([0, 5, 3000 if i < 4 else 50])), part, made_up(rng, 20)])))
+    expected = {}
+    for doc_id, text in docs:
+        for item_id, said in items:
+            score = aligned_by_brute_force(said.split(), text.split())
+            if score >= 8 and score >= decontaminate.LEAST_SCORE * len(said.split()):
+                expected[doc_id, item_id] = round(score / len(said.split()), 9)
+    # Rows that are there twice, and one text without a doc_id.
+    docs += [docs[5], (None, docs[6][1])]
+    expected |= {(None, item): score for (doc, item), score in expected.items() if doc == 6}
+    benchmark = spark.createDataFrame([*items, items[3]], "item_id long, text string")
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]): round(r["score"], 9) for r in found} == expected
+    assert len(found) == len(expected) >= 48
+
+
+def test_leaks_of_empty_tables(spark):
+    docs = spark.createDataFrame([(1, made_up(random.Random(1), 30))], "doc_id long, text string")
+    items = docs.withColumnRenamed("doc_id", "item_id")
+    assert decontaminate.find_leaks(docs.limit(0), items).count() == 0
+    assert decontaminate.without_leaks(docs, items.limit(0)).count() == 1
+
+
 def test_a_text_may_begin_inside_an_item(spark):
     said = made_up(random.Random(9), 40)
     docs = spark.createDataFrame([(1, said.split(" ", 1)[1]), (2, said.split(" ", 3)[3])], "doc_id long, text string")
