@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meridian import schemas
 from meridian.functions import rdf
 from meridian.functions.text import DEFAULT_NAMESPACE
-from meridian.operators import graph, history, latest as latest_ops, messages, punctuality, state as state_ops, turtle_reader, validation
+from meridian.operators import graph, graph_pattern, history, latest as latest_ops, messages, punctuality, state as state_ops, turtle_reader, validation
 from meridian.session import fresh_dir
 from meridian.sources import topic, turtle
 from meridian.sources.tables import read_table
@@ -191,6 +191,18 @@ def graph_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def query_graph(spark: SparkSession, data_dir: str, pattern: graph_pattern.Pattern | None = None) -> DataFrame:
+    """Ask the merged graph a question; by default which orders have arrived only in part.
+    The graph is stored once, as every item of the pattern reads it."""
+    path = fresh_dir(spark, "merged-graph")
+    merged_graph(spark, data_dir).write.parquet(path)
+    triples = spark.read.schema(schemas.TRIPLES).parquet(path)
+    if pattern:
+        return graph_pattern.query_graph(triples, pattern)
+    found = graph_pattern.query_graph(triples, graph_pattern.partly_delivered_orders(NS))
+    return found.select("order_iri", "order_id", "delivered_iri", "underway_iri")
+
+
 def turtle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.turtle_documents(_latest(spark, data_dir), NS).select("doc_key", "n_triples", "turtle")
 
