@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian import schemas
-from meridian.operators import book, drawdown, metrics, portfolio, revalue, sampling_error, scenarios as scen_ops
+from meridian.operators import book, drawdown, hedging, metrics, portfolio, revalue, sampling_error, scenarios as scen_ops
 from meridian.session import fresh_dir, reliable_checkpoint
 from meridian.sources import results as results_io
 from meridian.sources.tables import read_table
@@ -329,3 +329,10 @@ def holding_tail_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_std_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling error of 95% and 99% value-at-risk and expected shortfall."""
     return sampling_error.risk_std_errors(results(spark, data_dir))
+
+
+def hedge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every instrument, what moving 1% of the portfolio into it does to the 95%
+    expected shortfall."""
+    inst, _ = _inputs(spark, data_dir)
+    return hedging.hedge_candidates(inst, clean_scenarios(spark, data_dir))
