@@ -6,6 +6,7 @@ import json
 import os
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import functions as F
 
 from meridian import schemas
 from meridian.operators import graph, latest, validation
@@ -93,6 +94,17 @@ def test_turtle_files_overwrite_by_name_only(spark, scratch_dir):
     assert "shipment#Delivered" in files["shipment_s1.ttl"] and files["shipment_other.ttl"] == "# kept\n"
 
 
+def test_a_micro_batch_is_decoded_in_even_parts(spark):
+    rows = [message(i, f"s{i}", "picked_up") for i in range(400)] + [(None, b"{oops", "shipments", 0, 999, T0)]
+    checked = jobs._checked(spark.createDataFrame(rows, schemas.ENVELOPE).coalesce(1))
+    sizes = [r[0] for r in checked.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert len(sizes) == 8 and max(sizes) < 100
+    # Raw bytes stay with the rejected message only.
+    assert [bytes(r.value) for r in checked.where("value is not null").collect()] == [b"{oops"]
+    assert validation.quarantine(checked).count() == 1
+    checked.unpersist()
+
+
 def test_batch_log_skips_a_committed_batch(spark, scratch_dir):
     root = f"{scratch_dir}/log"
     df = spark.createDataFrame([(1,), (2,)], "x int")
