@@ -94,6 +94,20 @@ def test_turtle_files_overwrite_by_name_only(spark, scratch_dir):
     assert "shipment#Delivered" in files["shipment_s1.ttl"] and files["shipment_other.ttl"] == "# kept\n"
 
 
+def test_many_turtle_files_are_read_by_few_tasks(spark, scratch_dir):
+    folder = f"{scratch_dir}/files"
+    os.makedirs(f"{folder}/more.ttl")
+    texts = {f"shipment_{i}.ttl": f"# {i} é\n" for i in range(600)}
+    for name, text in [*texts.items(), ("_hidden.ttl", ""), ("notes.txt", "")]:
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as f:
+            f.write(text)
+    found = turtle.read_turtle_files(spark, folder)
+    assert found.rdd.getNumPartitions() == 8
+    assert {r.file_name: r.turtle for r in found.collect()} == texts
+    some = spark.createDataFrame([("shipment_7.ttl",)], "file_name string")
+    assert [r.file_name for r in turtle.read_turtle_files(spark, folder, some).collect()] == ["shipment_7.ttl"]
+
+
 def test_a_micro_batch_is_decoded_in_even_parts(spark):
     rows = [message(i, f"s{i}", "picked_up") for i in range(400)] + [(None, b"{oops", "shipments", 0, 999, T0)]
     checked = jobs._checked(spark.createDataFrame(rows, schemas.ENVELOPE).coalesce(1))
