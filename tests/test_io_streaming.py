@@ -109,6 +109,7 @@ def test_many_turtle_files_are_read_by_few_tasks(spark, scratch_dir):
 
 
 def test_a_micro_batch_is_decoded_in_even_parts(spark):
+    # All messages are made up for the test, the broken one too.
     rows = [message(i, f"s{i}", "picked_up") for i in range(400)] + [(None, b"{oops", "shipments", 0, 999, T0)]
     checked = jobs._checked(spark.createDataFrame(rows, schemas.ENVELOPE).coalesce(1))
     sizes = [r[0] for r in checked.groupBy(F.spark_partition_id()).count().select("count").collect()]
