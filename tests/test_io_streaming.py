@@ -9,7 +9,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from meridian import schemas
-from meridian.operators import graph, latest, validation
+from meridian.operators import graph, latest, messages, validation
 from meridian.sources import batch_log, results, topic, turtle
 from meridian.streaming import jobs
 
@@ -120,6 +120,24 @@ def test_a_micro_batch_is_decoded_in_even_parts(spark):
     checked.unpersist()
 
 
+def test_a_larger_topic_is_dealt_into_more_parts(spark):
+    rows = spark.createDataFrame([message(i, f"s{i}", "picked_up") for i in range(80)], schemas.ENVELOPE)
+    assert [messages.spread(rows.repartition(n)).rdd.getNumPartitions() for n in (1, 5, 20)] == [8, 20, 80]
+
+
+def test_stored_documents_change_only_for_later_messages(spark):
+    def latest_of(*rows):
+        return latest.latest_shipments(validation.accepted(validation.checked(spark.createDataFrame(list(rows), schemas.ENVELOPE))))
+
+    first = latest_of(message(5, "s1", "picked_up"), message(5, "s2", "picked_up"), message(5, "s3", "picked_up"))
+    stored = jobs.newest_documents(spark.createDataFrame([], jobs.DOCUMENTS), first)
+    # A stored text that no message gives shows which documents are made anew.
+    stored = stored.withColumn("turtle", F.lit("stored"))
+    later = latest_of(message(4, "s1", "delivered"), message(5, "s2", "picked_up"), message(6, "s3", "delivered"), message(1, "s4", "delivered"))
+    found = {r.doc_key: (r.turtle == "stored", r.offset) for r in jobs.newest_documents(stored, later).collect()}
+    assert found == {"s1": (True, 5), "s2": (True, 5), "s3": (False, 6), "s4": (False, 1)}
+
+
 def test_batch_log_skips_a_committed_batch(spark, scratch_dir):
     root = f"{scratch_dir}/log"
     df = spark.createDataFrame([(1,), (2,)], "x int")
