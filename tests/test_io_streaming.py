@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meridian import schemas
 from meridian.operators import graph, latest, messages, validation
+from meridian.plans import streams
 from meridian.sources import batch_log, results, topic, turtle
 from meridian.streaming import jobs
 
@@ -138,6 +139,16 @@ def test_stored_documents_change_only_for_later_messages(spark):
     assert found == {"s1": (True, 5), "s2": (True, 5), "s3": (False, 6), "s4": (False, 1)}
 
 
+def test_landed_topic_is_read_in_bounded_files(spark, scratch_dir):
+    rows = spark.createDataFrame([message(i, f"s{i}", "picked_up") for i in range(400)], schemas.ENVELOPE).coalesce(1)
+    stream = streams.landed_stream(spark, rows, f"{scratch_dir}/topic", 4)
+    assert len([f for f in os.listdir(f"{scratch_dir}/topic") if f.endswith(".parquet")]) == 8
+    store = jobs.Store(f"{scratch_dir}/store")
+    jobs.stream_to_rdf(stream, store).awaitTermination()
+    assert len(batch_log.committed(spark, store.counts)) == 4
+    assert jobs.message_counts(spark, store).first().messages == 400
+
+
 def test_batch_log_skips_a_committed_batch(spark, scratch_dir):
     root = f"{scratch_dir}/log"
     df = spark.createDataFrame([(1,), (2,)], "x int")
