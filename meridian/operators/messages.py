@@ -77,8 +77,10 @@ def decode(envelope: DataFrame) -> DataFrame:
     # object and nothing else if it is valid both as the only element of an
     # array and as the only member of an object: whatever follows the closing
     # brace breaks one of the two.
+    # An object whose only closing brace is its last character needs no such parses.
     body = F.col("value").cast("string")
-    alone = (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1) & (
+    flat = F.startswith(body, F.lit("{")) & (F.instr(body, "}") == F.length(body))
+    alone = flat | (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1) & (
         F.json_array_length(F.concat(F.lit('[{"m":'), body, F.lit("}]"))) == 1
     )
     # The parses are emitted through a one-element generator: later filters

@@ -94,6 +94,14 @@ def test_validation_reason(spark, over, reason):
     assert r.reject_reason == reason
 
 
+def test_payload_is_one_object_and_nothing_else(spark):
+    # Made-up payloads: the first seven have something behind their first value.
+    broken = [b'{"a":1},"x":{}', b'{"a":1} {"b":2}', b'{"a":1}]', b"[] }", b"5 }", b'{"a":1},', b'{"a":1} b']
+    sound = [b' {"a":1}', b'{"a":{}}', b'{"a":1} ', b'{"a":"}"}', '{"é":"東"}'.encode(), b"{}"]
+    found = validation.checked(envelope(spark, broken + sound)).orderBy("offset").collect()
+    assert [r.decode_error for r in found] == ["not_json_object"] * len(broken) + [None] * len(sound)
+
+
 def test_missing_field_is_checked_in_order(spark):
     r = validation.validate_shipments(envelope(spark, [payload(carrier=..., order_id=...)])).collect()[0]
     assert r.reject_reason == "missing_order_id"
