@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 import re
+import time
 from datetime import datetime, timezone
 
 import pytest
@@ -135,6 +136,31 @@ def test_slug(spark, text, expected):
     assert df.select(slug("x")).collect()[0][0] == expected
 
 
+def test_slug_keeps_only_ascii_letters_and_digits(spark):
+    chars = [chr(i) for i in range(1, 0x250)] + ["\u0660", "\u2028", "\uff21", "\U0001d400", "\U0001f6a2"]
+    df = spark.createDataFrame([(c, f"a{c}b") for c in chars], "c string, x string")
+    for c, made in df.select("c", slug("x")).collect():
+        assert made == (f"a{c}b" if c.isascii() and c.isalnum() else "a_b"), hex(ord(c))
+
+
+def test_slug_takes_about_as_long_as_a_plain_replacement(spark):
+    names = spark.range(0, 800_000, 1, 8).select(F.concat("id", F.lit("-df9f-411b-a510-6a2a4927556f")).alias("x")).persist()
+    names.count()
+
+    def seconds(column):
+        took = []
+        for _ in range(3):
+            began = time.perf_counter()
+            names.select(column).write.format("noop").mode("overwrite").save()
+            took.append(time.perf_counter() - began)
+        return min(took)
+
+    try:
+        assert seconds(slug("x")) < 4 * seconds(F.regexp_replace("x", "-+", "_"))
+    finally:
+        names.unpersist()
+
+
 @pytest.mark.parametrize(
     "value, text",
     [(12.5, "12.5"), (3.0, "3.0"), (0.0001, "0.0001"), (-2.5, "-2.5"), (1e7, "10000000.0"),
